@@ -25,13 +25,18 @@ def clip(column: Column, lower: float | None = None, upper: float | None = None)
 
 
 def nan_to_null(column: Column) -> Column:
-    return F.when(F.isnan(column), F.lit(None)).otherwise(column)
+    """NaN becomes null (the column is referenced once, so expressions stay small)."""
+    return F.nanvl(column.cast("double"), F.lit(None).cast("double"))
 
 
 def numeric_or_zero(column: Column) -> Column:
     """A missing, NaN or non-numeric value reads as 0.0 (as a double)."""
-    as_double = column.try_cast("double")
-    return F.coalesce(nan_to_null(as_double), F.lit(0.0))
+    return F.coalesce(nan_to_null(column.try_cast("double")), F.lit(0.0))
+
+
+def bounded(column: Column, lower: float, upper: float) -> Column:
+    """Clip a value known to be non-null (``least``/``greatest`` skip nulls)."""
+    return F.least(F.greatest(column, F.lit(lower)), F.lit(upper))
 
 
 def optional_numeric(columns: Sequence[str], name: str) -> Column:

@@ -8,11 +8,25 @@ a scheduler or a notebook calls; the building blocks live in
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adoptima.operators.topn import top1
 from adoptima.params import DEFAULT_PARAMS
-from adoptima.plans import extract, features, pipeline
-from adoptima.sources.tables import load_sources
+from adoptima.plans import backfill, extract, features, forecast, pipeline, runs, storage, variants
+from adoptima.session import fresh_path, workspace_dir
+from adoptima.sources import sinks, tables
+from adoptima.sources.sinks import (
+    read_csv_checkpoint,
+    run_folder_name,
+    stage_table,
+    write_csv_checkpoint,
+)
+from adoptima.sources.tables import load_sources, read_table
 
 HOT_SELLER = "SL4410327"
 
@@ -102,3 +116,192 @@ def trailing_mean(spark: SparkSession, source_dir: str) -> DataFrame:
     return mean(daily, features.SERIES_KEYS, "stats_date", "units_ordered", 7).select(
         *features.DAY_KEYS, "units_ordered", "units_ordered_avg7"
     )
+
+
+# ---------------------------------------------------------------------------
+# Whole runs, storage and table I/O
+# ---------------------------------------------------------------------------
+
+AS_OF_CUTOFF = dt.datetime(2026, 4, 1, 0, 0, 0)
+MANUAL_RUN_ID = "manual run @ 2026-07-02 10:00"
+
+
+def _source_tag(source_dir: str) -> str:
+    """A short stable tag of a source folder, to keep per-dataset run folders apart."""
+    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def _result_columns(df: DataFrame) -> DataFrame:
+    return df.select(*forecast.RESULT_COLUMNS)
+
+
+def optimal_pressure(spark: SparkSession, source_dir: str, seller: str = HOT_SELLER) -> DataFrame:
+    """Whole job for one seller, upserted into a result table seeded from the stored rows."""
+    sources = load_sources(spark, source_dir).for_seller(seller)
+    table = runs.seeded_result_table(spark, source_dir)
+    result = runs.run_recommendations(spark, sources, table)
+    return _result_columns(result.best)
+
+
+def optimal_pressure_all_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole job for every seller in one run, upserted into a seeded result table."""
+    table = runs.seeded_result_table(spark, source_dir)
+    result = runs.run_recommendations(spark, load_sources(spark, source_dir), table)
+    return _result_columns(result.best)
+
+
+def optimal_pressure_as_of(spark: SparkSession, source_dir: str, cutoff: dt.datetime = AS_OF_CUTOFF) -> DataFrame:
+    """Recommendations as a run at ``cutoff`` would have computed them (nothing written)."""
+    sources = load_sources(spark, source_dir).as_of(cutoff)
+    stages = pipeline.build_stages(sources)
+    return _result_columns(stages["best_pressure"])
+
+
+def resume_after_stop(spark: SparkSession, source_dir: str, run_id: str = MANUAL_RUN_ID) -> DataFrame:
+    """Whole job saving every stage under the run folder, reusing stages saved earlier."""
+    table = runs.seeded_result_table(spark, source_dir)
+    result = runs.run_recommendations(
+        spark, load_sources(spark, source_dir), table, run_id=run_id,
+        runs_root=f"{workspace_dir(spark)}/runs/{_source_tag(source_dir)}",
+    )
+    return _result_columns(result.best)
+
+
+def backfill_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Best pressure for every past SKU-day, upserted into a seeded result table."""
+    stages = pipeline.build_stages(load_sources(spark, source_dir))
+    best = _result_columns(backfill.backfill_best(stages["history_features"]))
+    staged = stage_table(best, fresh_path(spark, "staging", "backfill"))
+    table = runs.seeded_result_table(spark, source_dir)
+    storage.upsert(
+        spark, table, storage.prepare_for_storage(staged),
+        f"{workspace_dir(spark)}/tables/{table}",
+    )
+    return staged
+
+
+def upsert_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored result table after upserting every seller's recommendations."""
+    table = runs.seeded_result_table(spark, source_dir)
+    result = runs.run_recommendations(spark, load_sources(spark, source_dir), table, count_stages=False)
+    return result.table
+
+
+def prepare_for_storage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every seller's recommendations rounded to the stored types."""
+    stages = pipeline.build_stages(load_sources(spark, source_dir))
+    return storage.prepare_for_storage(stages["best_pressure"])
+
+
+def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows produced by each stage of the whole job, counted while it runs."""
+    result = runs.run_recommendations(spark, load_sources(spark, source_dir), None)
+    counts = result.stage_rows()
+    rows = [(name, counts[name]) for name in pipeline.STAGE_NAMES]
+    return spark.createDataFrame(rows, "stage string, rows bigint")
+
+
+def stage_checkpoint(spark: SparkSession, source_dir: str, run_id: str = MANUAL_RUN_ID) -> DataFrame:
+    """The cleaned sales stage saved as a headed CSV under the run folder and read back."""
+    sales = extract_sales(spark, source_dir)
+    folder = f"{workspace_dir(spark)}/runs/{_source_tag(source_dir)}/{run_folder_name(run_id)}"
+    path = f"{folder}/extract_sales"
+    write_csv_checkpoint(sales, path)
+    return read_csv_checkpoint(spark, path, sales.schema)
+
+
+def write_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ad_stats written to ad_stats_copy with overwrite, append, then a refused errorifexists."""
+    ad_stats = read_table(spark, source_dir, "ad_stats")
+    name = "ad_stats_copy"
+    path = fresh_path(spark, "tables", name)
+    sinks.write_table(ad_stats, name, "overwrite", path)
+    sinks.write_table(ad_stats, name, "append", path)
+    try:
+        sinks.write_table(ad_stats, name, "errorifexists", path)
+    except AnalysisException:
+        pass
+    else:
+        raise RuntimeError("errorifexists wrote over an existing table")
+    return spark.table(name)
+
+
+def export_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored recommendations exported as Parquet, one folder per stats_date, read back."""
+    stored = read_table(spark, source_dir, "recommendations")
+    path = f"{workspace_dir(spark)}/exports/{_source_tag(source_dir)}/recommendations"
+    sinks.export_partitioned(stored, path, "stats_date")
+    return spark.read.schema(stored.schema).parquet(path).select(*stored.columns)
+
+
+def read_seller_slice(spark: SparkSession, source_dir: str, seller: str = HOT_SELLER) -> DataFrame:
+    """Every sales_funnel row of one seller, bound as a named parameter."""
+    return tables.read_seller_slice(spark, source_dir, "sales_funnel", seller)
+
+
+def recommendation_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How a new batch of recommendations differs from the stored table."""
+    stages = pipeline.build_stages(load_sources(spark, source_dir))
+    batch = storage.prepare_for_storage(stages["best_pressure"])
+    stored = read_table(spark, source_dir, "recommendations")
+    return storage.compare_with_stored(batch, stored)
+
+
+def latest_stored_recommendation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored recommendation with the latest stats_date per SKU."""
+    stored = read_table(spark, source_dir, "recommendations")
+    return top1(stored, ["sku"], [F.col("stats_date").desc()])
+
+
+# ---------------------------------------------------------------------------
+# Decision variants
+# ---------------------------------------------------------------------------
+
+CUSTOM_GRID = tuple(range(0, 51, 5))
+
+
+def _latest(spark: SparkSession, source_dir: str) -> DataFrame:
+    stages = pipeline.build_stages(load_sources(spark, source_dir))
+    return forecast.latest_rows(stages["history_features"])
+
+
+def optimal_pressure_custom_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Best pressure per SKU when only 0, 5, ..., 50 may be chosen."""
+    return _result_columns(variants.best_over_grid(_latest(spark, source_dir), CUSTOM_GRID))
+
+
+def refine_optimal_pressure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coarse-to-fine best pressure: step-10 grid, then every integer near its winner."""
+    return _result_columns(variants.refine_best(_latest(spark, source_dir)))
+
+
+def coefficient_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Best pressure per SKU under four named parameter sets."""
+    return variants.sensitivity(_latest(spark, source_dir))
+
+
+def profit_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profit gained per SKU by moving today's pressure to the recommended one."""
+    stages = pipeline.build_stages(load_sources(spark, source_dir))
+    latest = forecast.latest_rows(stages["history_features"])
+    return variants.profit_uplift(latest, stages["best_pressure"])
+
+
+def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each day's forecast at the pressure actually used versus what was observed."""
+    stages = pipeline.build_stages(load_sources(spark, source_dir))
+    return variants.backtest(stages["history_features"])
+
+
+def model_override(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scenario forecasts with supplied position and CR1 models replacing the formulas."""
+    from adoptima.operators.models import LinearPressureModel, ScaledPressureModel
+
+    stages = pipeline.build_stages(load_sources(spark, source_dir))
+    models = {
+        "position": LinearPressureModel(intercept=40.0, slope=-0.5),
+        "cr1": ScaledPressureModel(scale=0.02, divisor=10.0),
+    }
+    scenarios = pipeline.public_view("pressure_scenarios", stages["pressure_scenarios"])
+    predicted = forecast.add_forecasts(scenarios, DEFAULT_PARAMS, models)
+    return predicted.select(*pipeline.SCENARIO_KEYS, "stats_date", *forecast.FORECAST_COLUMNS)

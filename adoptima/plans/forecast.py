@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adoptima.functions.numeric import clip, nan_to_null, numeric_or_zero, row_mean_rate
+from adoptima.functions.numeric import bounded, clip, nan_to_null, numeric_or_zero, row_mean_rate
 from adoptima.operators.grid import expand_grid
 from adoptima.operators.topn import top1
 from adoptima.params import DEFAULT_PARAMS, DEFAULT_PRESSURE_GRID, ForecastParams
@@ -48,9 +48,46 @@ def latest_rows(features: DataFrame) -> DataFrame:
     )
 
 
+# Per-row inputs of the formulas, normalised once per feature row (before any
+# expansion), so that the per-scenario expressions stay small and codegen-able.
+IN_POSITION = "__in_position_yesterday"
+IN_PRESSURE = "__in_pressure_yesterday"
+IN_IMPRESSIONS = "__in_impressions_base"
+IN_CR1 = "__in_cr1_base"
+IN_CR2 = "__in_cr2_base"
+IN_PRICE = "__in_price"
+IN_REDEMPTION = "__in_redemption"
+IN_COST = "__in_unit_cost_base"
+IN_FIXED = "__in_fixed_cost"
+INPUT_COLUMNS = [
+    IN_POSITION, IN_PRESSURE, IN_IMPRESSIONS, IN_CR1, IN_CR2, IN_PRICE, IN_REDEMPTION, IN_COST, IN_FIXED,
+]
+
+
+def prepare_inputs(rows: DataFrame) -> DataFrame:
+    """Add the normalised formula inputs (missing counts as 0, rate bases averaged)."""
+    if IN_POSITION in rows.columns:
+        return rows
+    redemption = _num("redemption_prct")
+    explicit = _num("unit_cost_price")
+    return rows.withColumns(
+        {
+            IN_POSITION: _num("search_and_catalog_position_yesterday"),
+            IN_PRESSURE: _num("advertising_pressure_yesterday"),
+            IN_IMPRESSIONS: F.greatest(_num("impressions_yesterday"), F.lit(1.0)),
+            IN_CR1: row_mean_rate([F.col(c) for c in CR1_BASE]),
+            IN_CR2: row_mean_rate([F.col(c) for c in CR2_BASE]),
+            IN_PRICE: _num("product_price"),
+            IN_REDEMPTION: F.when(redemption == 0, F.lit(1.0)).otherwise(redemption),
+            IN_COST: F.when(explicit > 0, explicit).otherwise(_num("product_price") - _num("unit_margin")),
+            IN_FIXED: _num("base_fixed_cost_per_unit"),
+        }
+    )
+
+
 def expand_scenarios(rows: DataFrame, grid: Iterable[int] = DEFAULT_PRESSURE_GRID) -> DataFrame:
     """One row per input row and candidate pressure (``candidate_pressure`` int)."""
-    return expand_grid(rows, grid, PRESSURE)
+    return expand_grid(prepare_inputs(rows), grid, PRESSURE)
 
 
 def pressure_scenarios(features: DataFrame, grid: Iterable[int] = DEFAULT_PRESSURE_GRID) -> DataFrame:
@@ -58,31 +95,31 @@ def pressure_scenarios(features: DataFrame, grid: Iterable[int] = DEFAULT_PRESSU
     return expand_scenarios(latest_rows(features), grid)
 
 
+def _p(p: Column) -> Column:
+    return numeric_or_zero(p)
+
+
 def position_formula(p: Column, params: ForecastParams, slope: Column | None = None) -> Column:
-    base = _num("search_and_catalog_position_yesterday")
-    delta = numeric_or_zero(p) - _num("advertising_pressure_yesterday")
     slope = F.lit(params.position_slope) if slope is None else slope
-    return F.greatest(base - delta * slope, F.lit(1.0))
+    delta = _p(p) - F.col(IN_PRESSURE)
+    return F.greatest(F.col(IN_POSITION) - delta * slope, F.lit(1.0))
 
 
 def impressions_formula(p: Column, position: Column, params: ForecastParams) -> Column:
-    base = F.greatest(_num("impressions_yesterday"), F.lit(1.0))
-    growth = F.lit(1.0) + F.greatest(numeric_or_zero(p), F.lit(0.0)) / params.impressions_pressure_divisor
+    growth = F.lit(1.0) + F.greatest(_p(p), F.lit(0.0)) / params.impressions_pressure_divisor
     effect = F.lit(1.0) + F.greatest(
         F.lit(100.0) - numeric_or_zero(position), F.lit(0.0)
     ) / params.impressions_position_divisor
-    return F.greatest(base * growth * effect, F.lit(0.0))
+    return F.greatest(F.col(IN_IMPRESSIONS) * growth * effect, F.lit(0.0))
 
 
 def cr1_formula(p: Column, params: ForecastParams, slope: Column | None = None) -> Column:
-    base = row_mean_rate([F.col(c) for c in CR1_BASE])
     slope = F.lit(params.cr1_slope) if slope is None else slope
-    return clip(base + numeric_or_zero(p) * slope, 0.0, 1.0)
+    return bounded(F.col(IN_CR1) + _p(p) * slope, 0.0, 1.0)
 
 
 def cr2_formula(p: Column, params: ForecastParams) -> Column:
-    base = row_mean_rate([F.col(c) for c in CR2_BASE])
-    return clip(base - numeric_or_zero(p) * params.cr2_slope, 0.0, 1.0)
+    return bounded(F.col(IN_CR2) - _p(p) * params.cr2_slope, 0.0, 1.0)
 
 
 def orders_formula(impressions: Column, cr1: Column, cr2: Column) -> Column:
@@ -111,7 +148,7 @@ def add_forecasts(
 
     models = dict(models or {})
     p = F.col(pressure)
-    df = scenarios
+    df = prepare_inputs(scenarios)
     if "position" in models:
         df = apply_model(df, models["position"], "expected_position")
     else:
@@ -138,35 +175,26 @@ def add_forecasts(
     )
 
 
-def redemption_factor(params: ForecastParams) -> Column:
-    if params.redemption_override is not None:
-        r = F.lit(float(params.redemption_override))
-    else:
-        r = _num("redemption_prct")
-    return F.when(r == 0, F.lit(1.0)).otherwise(r)
-
-
-def unit_cost(params: ForecastParams) -> Column:
-    explicit = _num("unit_cost_price")
-    inferred = _num("product_price") - _num("unit_margin")
-    base = F.when(explicit > 0, explicit).otherwise(inferred)
-    if params.fixed_cost_override is not None:
-        fixed = F.lit(float(params.fixed_cost_override))
-    else:
-        fixed = _num("base_fixed_cost_per_unit")
-    return base + fixed
-
-
 def profit_formula(p: Column, orders: Column, params: ForecastParams = DEFAULT_PARAMS) -> Column:
     """Redeemed revenue minus ad cost on it, minus unit cost on every order."""
     orders = numeric_or_zero(orders)
-    revenue = orders * _num("product_price") * redemption_factor(params)
-    ad_cost = revenue * numeric_or_zero(p) / 100
-    return nan_to_null(revenue - ad_cost - orders * unit_cost(params))
+    redemption = (
+        F.lit(float(params.redemption_override))
+        if params.redemption_override is not None
+        else F.col(IN_REDEMPTION)
+    )
+    fixed = (
+        F.lit(float(params.fixed_cost_override))
+        if params.fixed_cost_override is not None
+        else F.col(IN_FIXED)
+    )
+    revenue = orders * F.col(IN_PRICE) * redemption
+    ad_cost = revenue * _p(p) / 100
+    return nan_to_null(revenue - ad_cost - orders * (F.col(IN_COST) + fixed))
 
 
 def add_profit(scenarios: DataFrame, params: ForecastParams = DEFAULT_PARAMS, pressure: str = PRESSURE) -> DataFrame:
-    return scenarios.withColumn(
+    return prepare_inputs(scenarios).withColumn(
         "expected_profit", profit_formula(F.col(pressure), F.col("expected_orders"), params)
     )
 

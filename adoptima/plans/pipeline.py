@@ -8,10 +8,11 @@ sales rows once by (seller, SKU, day) and once by (seller, SKU).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from adoptima.params import DEFAULT_PARAMS, DEFAULT_PRESSURE_GRID, ForecastParams
 from adoptima.plans import extract, features, forecast
@@ -30,17 +31,32 @@ def build_stages(
     grid: Iterable[int] = DEFAULT_PRESSURE_GRID,
     models: Mapping[str, Any] | None = None,
     reuse: Mapping[str, DataFrame] | None = None,
+    observations: dict[str, Observation] | None = None,
+    on_stage: Callable[[str, DataFrame], DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
     """Plan every stage of the job; ``reuse`` supplies stages saved earlier.
 
     The internal stages keep all the columns later stages read; the public
-    projections of each stage are :func:`stage_outputs`.
+    projections of each stage are :func:`stage_outputs`. With
+    ``observations`` each stage counts its rows while the job runs (an
+    ``Observation``, filled by the same action, no extra pass). ``on_stage``
+    may replace a freshly planned stage, e.g. by saving and re-reading it.
     """
     reuse = dict(reuse or {})
     grid = list(grid)
 
     def stage(name: str, make):
-        return reuse[name] if name in reuse else make()
+        if name in reuse:
+            df = reuse[name]
+        else:
+            df = make()
+            if on_stage is not None:
+                df = on_stage(name, df)
+        if observations is not None:
+            observation = Observation(name)
+            df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+            observations[name] = observation
+        return df
 
     s: dict[str, DataFrame] = {}
     s["extract_categories"] = stage(
