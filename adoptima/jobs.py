@@ -17,7 +17,19 @@ from pyspark.sql import functions as F
 
 from adoptima.operators.topn import top1
 from adoptima.params import DEFAULT_PARAMS
-from adoptima.plans import backfill, extract, features, forecast, pipeline, runs, storage, variants
+from adoptima.plans import (
+    backfill,
+    extract,
+    features,
+    forecast,
+    learning,
+    pipeline,
+    quality,
+    reports,
+    runs,
+    storage,
+    variants,
+)
 from adoptima.session import fresh_path, workspace_dir
 from adoptima.sources import sinks, tables
 from adoptima.sources.sinks import (
@@ -305,3 +317,169 @@ def model_override(spark: SparkSession, source_dir: str) -> DataFrame:
     scenarios = pipeline.public_view("pressure_scenarios", stages["pressure_scenarios"])
     predicted = forecast.add_forecasts(scenarios, DEFAULT_PARAMS, models)
     return predicted.select(*pipeline.SCENARIO_KEYS, "stats_date", *forecast.FORECAST_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reports and checks
+# ---------------------------------------------------------------------------
+
+
+def late_loads_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late sales and ad rows per seller and the largest delay."""
+    return reports.late_loads(load_sources(spark, source_dir))
+
+
+def ad_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ad SKU-days loaded with differing figures, first load versus the one in force."""
+    return reports.ad_restatements(read_table(spark, source_dir, "ad_stats"))
+
+
+def duplicate_funnel_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales SKU-days loaded more than once and the row the cleaning keeps."""
+    return reports.duplicate_funnel_rows(read_table(spark, source_dir, "sales_funnel"))
+
+
+def orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys without a match in their reference table, per check and seller."""
+    return reports.orphan_keys(load_sources(spark, source_dir))
+
+
+def offer_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products whose unit costs sit under several articles."""
+    return reports.offer_fanout(extract_unit_cost(spark, source_dir))
+
+
+def history_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Completeness of each product's daily history."""
+    return reports.history_coverage(_stage(spark, source_dir, "daily_metrics"))
+
+
+def price_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First versus latest recorded price per product."""
+    return reports.price_drift(read_table(spark, source_dir, "prices"))
+
+
+def cost_source_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller, products costed from a recorded unit cost versus from the margin."""
+    return reports.cost_sources(_latest(spark, source_dir))
+
+
+def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest measured day and load time per seller and loaded source."""
+    return reports.source_freshness(load_sources(spark, source_dir))
+
+
+def sku_seller_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SKUs found under more than one seller."""
+    return reports.sku_seller_conflicts(load_sources(spark, source_dir))
+
+
+def quarantine_sales_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected sales rows with their reason, written to a quarantine table and read back."""
+    rejected = reports.quarantine_reasons(read_table(spark, source_dir, "sales_funnel"))
+    return stage_table(rejected, f"{workspace_dir(spark)}/quarantine/{_source_tag(source_dir)}/sales_funnel")
+
+
+def _uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profit_uplift(spark, source_dir)
+
+
+def seller_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per seller: products to raise, lower or keep, and the expected gain."""
+    return reports.seller_summary(_uplift(spark, source_dir), read_table(spark, source_dir, "sellers"))
+
+
+def category_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per category: products, mean pressures and total expected profit."""
+    stages = pipeline.build_stages(load_sources(spark, source_dir))
+    return reports.category_summary(stages["best_pressure"], stages["extract_categories"])
+
+
+def top_uplift_skus(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products per seller with the largest expected gain."""
+    return reports.top_uplift(_uplift(spark, source_dir))
+
+
+def negative_profit_skus(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products whose best expected profit is still negative."""
+    stages = pipeline.build_stages(load_sources(spark, source_dir))
+    return reports.negative_profit(forecast.pick_best(stages["expected_profit"]))
+
+
+def forecast_error_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast accuracy of impressions and orders per product type."""
+    stages = pipeline.build_stages(load_sources(spark, source_dir))
+    return reports.forecast_error_by_type(
+        variants.backtest(stages["history_features"]), stages["extract_categories"]
+    )
+
+
+def ad_spend_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily ad spend, revenue and spend share per seller from the loads in force."""
+    return reports.ad_spend_daily(read_table(spark, source_dir, "ad_stats"))
+
+
+def funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily funnel totals per seller from the cleaned sales rows."""
+    return reports.funnel_daily(extract_sales(spark, source_dir))
+
+
+def pressure_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spread of today's ad pressure per top-level category."""
+    return reports.pressure_distribution(
+        extract_advertising(spark, source_dir), extract_categories(spark, source_dir)
+    )
+
+
+def approx_pressure_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate pressure quantiles per top-level category."""
+    return reports.pressure_quantiles(
+        extract_advertising(spark, source_dir), extract_categories(spark, source_dir)
+    )
+
+
+def approx_distinct_skus_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct products with sales rows per seller and day."""
+    return reports.distinct_skus_daily(read_table(spark, source_dir, "sales_funnel"))
+
+
+def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Violations of every declared not-null, primary-key and unique rule."""
+    names = ["categories", "products", "ad_stats", "prices", "costs", "sellers", "sales_funnel", "recommendations"]
+    return quality.check_constraints(spark, {n: read_table(spark, source_dir, n) for n in names})
+
+
+# ---------------------------------------------------------------------------
+# Learned coefficients
+# ---------------------------------------------------------------------------
+
+
+def _history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pipeline.build_stages(load_sources(spark, source_dir))["history_features"]
+
+
+def fit_position_response(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per category, how strongly search position reacts to a pressure change."""
+    return learning.fit_position_response(_history(spark, source_dir))
+
+
+def fit_conversion_response(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per category, how cart conversion rises with pressure."""
+    return learning.fit_conversion_response(_history(spark, source_dir))
+
+
+def learned_optimal_pressure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Best pressure using category slopes learned from history."""
+    history = _history(spark, source_dir)
+    latest = forecast.latest_rows(history)
+    return _result_columns(
+        learning.learned_best(
+            latest, learning.fit_position_response(history), learning.fit_conversion_response(history)
+        )
+    )
+
+
+def fit_impressions_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train the impressions model; report its coefficients and held-out error."""
+    _, report = learning.fit_impressions(_history(spark, source_dir))
+    return report
