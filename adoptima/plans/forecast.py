@@ -15,7 +15,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adoptima.functions.numeric import bounded, clip, nan_to_null, numeric_or_zero, row_mean_rate
+from adoptima.functions.numeric import (
+    bounded,
+    clip,
+    nan_to_null,
+    numeric_or_zero,
+    optional_numeric,
+    row_mean_rate,
+)
 from adoptima.operators.grid import expand_grid
 from adoptima.operators.topn import top1
 from adoptima.params import DEFAULT_PARAMS, DEFAULT_PRESSURE_GRID, ForecastParams
@@ -35,10 +42,6 @@ CR1_BASE = ["cr1_avg15", "cr1_avg5", "cr1_yesterday", "cr1"]
 CR2_BASE = ["cr2_avg15", "cr2_avg5", "cr2_yesterday", "cr2"]
 
 
-def _num(name: str) -> Column:
-    return numeric_or_zero(F.col(name))
-
-
 def latest_rows(features: DataFrame) -> DataFrame:
     """Each SKU's row on its own latest day; rows with a null SKU are dropped."""
     return top1(
@@ -65,22 +68,34 @@ INPUT_COLUMNS = [
 
 
 def prepare_inputs(rows: DataFrame) -> DataFrame:
-    """Add the normalised formula inputs (missing counts as 0, rate bases averaged)."""
+    """Add the normalised formula inputs (missing counts as 0, rate bases averaged).
+
+    An absent column reads as 0, and a rate base averages the columns present.
+    """
     if IN_POSITION in rows.columns:
         return rows
-    redemption = _num("redemption_prct")
-    explicit = _num("unit_cost_price")
+    present = set(rows.columns)
+
+    def num(name: str) -> Column:
+        return optional_numeric(present, name)
+
+    def rate_base(names: list[str]) -> Column:
+        available = [F.col(c) for c in names if c in present]
+        return row_mean_rate(available) if available else F.lit(0.0)
+
+    redemption = num("redemption_prct")
+    explicit = num("unit_cost_price")
     return rows.withColumns(
         {
-            IN_POSITION: _num("search_and_catalog_position_yesterday"),
-            IN_PRESSURE: _num("advertising_pressure_yesterday"),
-            IN_IMPRESSIONS: F.greatest(_num("impressions_yesterday"), F.lit(1.0)),
-            IN_CR1: row_mean_rate([F.col(c) for c in CR1_BASE]),
-            IN_CR2: row_mean_rate([F.col(c) for c in CR2_BASE]),
-            IN_PRICE: _num("product_price"),
+            IN_POSITION: num("search_and_catalog_position_yesterday"),
+            IN_PRESSURE: num("advertising_pressure_yesterday"),
+            IN_IMPRESSIONS: F.greatest(num("impressions_yesterday"), F.lit(1.0)),
+            IN_CR1: rate_base(CR1_BASE),
+            IN_CR2: rate_base(CR2_BASE),
+            IN_PRICE: num("product_price"),
             IN_REDEMPTION: F.when(redemption == 0, F.lit(1.0)).otherwise(redemption),
-            IN_COST: F.when(explicit > 0, explicit).otherwise(_num("product_price") - _num("unit_margin")),
-            IN_FIXED: _num("base_fixed_cost_per_unit"),
+            IN_COST: F.when(explicit > 0, explicit).otherwise(num("product_price") - num("unit_margin")),
+            IN_FIXED: num("base_fixed_cost_per_unit"),
         }
     )
 
