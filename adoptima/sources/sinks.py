@@ -9,26 +9,31 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WRITE_MODES = ("append", "overwrite", "errorifexists")
 
 # Options that make a headed CSV round-trip exactly with a declared schema:
-# no trimming of text, nulls as empty fields and empty text as "", and
-# microsecond timestamps.
+# no trimming of text, nulls as empty fields, empty text as a quoted "",
+# and microsecond timestamps.
 _CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "escape": '"',
     "quote": '"',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
 }
+_CSV_WRITE = {**_CSV_OPTIONS, "emptyValue": '""'}
+# On read, a quoted "" comes back as this marker (an unquoted empty field is
+# null) and is then turned back into the empty string.
+_EMPTY_MARKER = "\u0001"
+_CSV_READ = {**_CSV_OPTIONS, "emptyValue": _EMPTY_MARKER, "multiLine": "true", "mode": "FAILFAST"}
 
 
 def write_table(df: DataFrame, name: str, mode: str = "append", path: str | None = None) -> None:
@@ -52,17 +57,19 @@ def run_folder_name(run_id: str) -> str:
 
 def write_csv_checkpoint(df: DataFrame, path: str) -> None:
     """Save a stage as headed CSV files under ``path`` (replacing an earlier attempt)."""
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
 
 
 def read_csv_checkpoint(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV checkpoint back with the stage's declared schema."""
-    return (
-        spark.read.options(**_CSV_OPTIONS)
-        .option("multiLine", "true")
-        .option("mode", "FAILFAST")
-        .schema(schema)
-        .csv(path)
+    raw = spark.read.options(**_CSV_READ).schema(schema).csv(path)
+    return raw.select(
+        *[
+            F.when(F.col(f.name) == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
     )
 
 

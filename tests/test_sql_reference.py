@@ -1,0 +1,19 @@
+"""Each job with a reference SQL file returns the same rows as that SQL run in DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+from compare import assert_same_rows, duckdb_rows
+
+from adoptima import jobs
+from adoptima.plans.sql import load_all
+
+REFERENCE_SQL = load_all()
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_job_matches_reference_sql(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    spark_rows = [tuple(r) for r in df.collect()]
+    sql_columns, sql_rows = duckdb_rows(sf001, REFERENCE_SQL[name])
+    assert_same_rows(df.columns, spark_rows, sql_columns, sql_rows)
