@@ -39,6 +39,9 @@ from adoptima.sources.sinks import (
     write_csv_checkpoint,
 )
 from adoptima.sources.tables import load_sources, read_table
+from adoptima.streaming import jobs as streaming
+from adoptima.streaming import refresh
+from adoptima.streaming.jobs import StreamPaths
 
 HOT_SELLER = "SL4410327"
 
@@ -483,3 +486,50 @@ def fit_impressions_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train the impressions model; report its coefficients and held-out error."""
     _, report = learning.fit_impressions(_history(spark, source_dir))
     return report
+
+
+# ---------------------------------------------------------------------------
+# Streaming
+# ---------------------------------------------------------------------------
+
+
+def _stream_paths(spark: SparkSession, source_dir: str, name: str) -> StreamPaths:
+    return StreamPaths(f"{workspace_dir(spark)}/streams/{_source_tag(source_dir)}/{name}")
+
+
+def stream_latest_ad_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ad load in force per SKU-day, kept current by a streaming job over ad_stats."""
+    paths = _stream_paths(spark, source_dir, "ad_loads")
+    streaming.keep_latest_ad_loads(spark, source_dir, "ad_stats.parquet*", paths)
+    return streaming.kept_advertising(spark, paths)
+
+
+def stream_ad_spend_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily ad spend per seller, kept current from the streamed loads in force."""
+    paths = _stream_paths(spark, source_dir, "ad_loads")
+    streaming.keep_latest_ad_loads(spark, source_dir, "ad_stats.parquet*", paths)
+    return streaming.kept_ad_spend_daily(spark, paths)
+
+
+def stream_sales_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned one-row-per-SKU-day sales table, kept current by a streaming job."""
+    paths = _stream_paths(spark, source_dir, "sales")
+    sellers = streaming.sellers_of(spark, source_dir)
+    streaming.keep_clean_sales(spark, source_dir, "sales_funnel.parquet*", sellers, paths)
+    return streaming.kept_sales(spark, paths, sellers)
+
+
+def stream_funnel_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily funnel totals per seller, revised as better reloads stream in."""
+    paths = _stream_paths(spark, source_dir, "sales")
+    sellers = streaming.sellers_of(spark, source_dir)
+    streaming.keep_clean_sales(spark, source_dir, "sales_funnel.parquet*", sellers, paths)
+    return streaming.kept_funnel_daily(spark, paths, sellers)
+
+
+def stream_recommendation_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored recommendations after refreshing every product whose rows streamed in."""
+    table = runs.seeded_result_table(spark, source_dir)
+    paths = StreamPaths(fresh_path(spark, "streams", _source_tag(source_dir), "refresh"))
+    refresh.refresh_recommendations(spark, source_dir, load_sources(spark, source_dir), table, paths)
+    return spark.table(table)

@@ -47,7 +47,11 @@ def latest_valid_ad_loads(ad_stats: DataFrame) -> DataFrame:
 
 def extract_advertising(ad_stats: DataFrame) -> DataFrame:
     """Spend ratio and integer pressure from the load in force per SKU and day."""
-    kept = latest_valid_ad_loads(ad_stats)
+    return advertising_columns(latest_valid_ad_loads(ad_stats))
+
+
+def advertising_columns(kept: DataFrame) -> DataFrame:
+    """The published advertising columns of ad_stats rows already chosen per SKU-day."""
     return kept.select(
         "customer_key",
         F.col("models_sku").alias("sku"),

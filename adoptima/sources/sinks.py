@@ -73,14 +73,19 @@ def read_csv_checkpoint(spark: SparkSession, path: str, schema: T.StructType) ->
     )
 
 
-def checkpoint_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a finished write (with its ``_SUCCESS`` marker) exists at ``path``."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
 
 
+def checkpoint_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a finished write (with its ``_SUCCESS`` marker) exists at ``path``."""
+    return path_exists(spark, path + "/_SUCCESS")
+
+
 def export_partitioned(df: DataFrame, path: str, partition_column: str) -> None:
     """Write ``df`` as Parquet with one subfolder per value, replacing earlier contents."""
     (
