@@ -1,4 +1,4 @@
-"""Reference SQL, in DuckDB's dialect, stating what some queries return.
+"""Check SQL, in DuckDB's dialect, stating what some queries return.
 
 Each ``<query>.sql`` file computes, over the source tables registered as
 views under their own names, the same rows as the Spark job of that name.

@@ -1,4 +1,4 @@
-"""Each job with a reference SQL file returns the same rows as that SQL run in DuckDB."""
+"""Each job with a check SQL file returns the same rows as that SQL run in DuckDB."""
 
 from __future__ import annotations
 
@@ -8,12 +8,12 @@ from compare import assert_same_rows, duckdb_rows
 from adoptima import jobs
 from adoptima.plans.sql import load_all
 
-REFERENCE_SQL = load_all()
+CHECK_SQL = load_all()
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_job_matches_reference_sql(spark, sf001, name):
+@pytest.mark.parametrize("name", sorted(CHECK_SQL))
+def test_job_matches_check_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     spark_rows = [tuple(r) for r in df.collect()]
-    sql_columns, sql_rows = duckdb_rows(sf001, REFERENCE_SQL[name])
+    sql_columns, sql_rows = duckdb_rows(sf001, CHECK_SQL[name])
     assert_same_rows(df.columns, spark_rows, sql_columns, sql_rows)
