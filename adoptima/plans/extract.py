@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adoptima.functions.numeric import half_ratio_cents, ratio_percent_rounded
+from adoptima.operators.joins import join_dimension
 from adoptima.operators.topn import top1
 from adoptima.params import DEFAULT_PARAMS, ForecastParams
 
@@ -30,7 +31,7 @@ def extract_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
             F.col("type_name").asc_nulls_last(),
         ],
     )
-    return products.join(names, "type_id", "left").select(
+    return join_dimension(products, names, ["type_id"]).select(
         "customer_key", "sku", "offer_id", "category_1_name", "category_2_name", "type_name"
     )
 
@@ -134,10 +135,16 @@ def _cart_conversion(percent: F.Column) -> F.Column:
     return F.round(percent * F.lit(0.01).cast("decimal(2,2)"), 4).cast("decimal(12,4)")
 
 
+def seller_register(sellers: DataFrame) -> DataFrame:
+    """One project code per seller (the register's key; a repeated key keeps the smallest code)."""
+    return sellers.filter(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
+        F.min("project_index").alias("project_index")
+    )
+
+
 def project_sales(rows: DataFrame, sellers: DataFrame, params: ForecastParams = DEFAULT_PARAMS) -> DataFrame:
     """The 28 typed columns of a cleaned funnel row, with the seller's project."""
-    register = sellers.groupBy("customer_key").agg(F.min("project_index").alias("project_index"))
-    joined = rows.join(register, "customer_key", "left")
+    joined = join_dimension(rows, seller_register(sellers), ["customer_key"])
     units = F.col("ordered_units")
     return joined.select(
         F.col("id"),

@@ -5,13 +5,12 @@ choices are the ones that shape shuffles:
 
 * Adaptive query execution re-plans at run time: it coalesces small shuffle
   partitions, splits skewed join partitions and turns a sort-merge join into a
-  broadcast join when the measured side is small. This is the size check that
-  guards every broadcast in the engine; no plan forces a broadcast hint.
-* ``spark.sql.requireAllClusterKeysForCoPartition=false`` lets a join on
-  ``(customer_key, sku, stats_date)`` reuse inputs that are already hash
-  partitioned by ``(customer_key, sku)``, so the whole per-product chain
-  (top-1 cleaning, joins, daily aggregate, history windows, scenario
-  expansion, best pick) runs after one shuffle per source table.
+  broadcast join when the measured side is small. Explicit broadcasts are
+  used only for dimensions whose row count is checked first
+  (:mod:`adoptima.operators.joins`) or whose size is bounded by construction.
+* Joins keep Spark's default of co-partitioning on all join keys, so a join
+  never reuses a coarser partitioning (for example by seller alone, which
+  would put a seller holding a third of the rows into one task).
 * The session time zone is UTC so that stored ``TIMESTAMP`` values and
   ``TIMESTAMP_NTZ`` load times never shift.
 """
@@ -26,7 +25,6 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",

@@ -87,13 +87,12 @@ def checkpoint_complete(spark: SparkSession, path: str) -> bool:
 
 
 def export_partitioned(df: DataFrame, path: str, partition_column: str) -> None:
-    """Write ``df`` as Parquet with one subfolder per value, replacing earlier contents."""
-    (
-        df.repartition(partition_column)
-        .write.mode("overwrite")
-        .partitionBy(partition_column)
-        .parquet(path)
-    )
+    """Write ``df`` as Parquet with one subfolder per value, replacing earlier contents.
+
+    Rows are not shuffled by the partition value first: a value holding a
+    large share of the rows would otherwise be written by a single task.
+    """
+    df.write.mode("overwrite").partitionBy(partition_column).parquet(path)
 
 
 def stage_table(df: DataFrame, path: str) -> DataFrame:

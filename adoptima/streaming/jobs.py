@@ -106,7 +106,7 @@ def keep_latest_ad_loads(
         merge_by_date(spark, paths.kept, updates, AD_KEYS, "date_period", paths.staging)
         kept = read_kept(spark, paths.kept, KEPT_AD_SCHEMA)
         days = updates.select("date_period").distinct()
-        touched = kept.join(days, "date_period", "left_semi")
+        touched = kept.join(F.broadcast(days), "date_period", "left_semi")
         totals = reports.daily_spend(touched.select("customer_key", "date_period", "expences", "revenue"))
         merge_by_date(spark, paths.totals, totals, ["customer_key", "date_period"], "date_period", paths.staging)
 
@@ -159,7 +159,7 @@ def keep_clean_sales(
         merge_by_date(spark, paths.kept, updates, ["customer_key", "sku", "stats_date"], "stats_date", paths.staging)
         kept = read_kept(spark, paths.kept, updates.schema)
         days = updates.select("stats_date").distinct()
-        totals = reports.funnel_daily(kept.join(days, "stats_date", "left_semi"))
+        totals = reports.funnel_daily(kept.join(F.broadcast(days), "stats_date", "left_semi"))
         merge_by_date(spark, paths.totals, totals, ["customer_key", "stats_date"], "stats_date", paths.staging)
 
     stream = sales_winners(file_stream(spark, folder, pattern, SALES_FUNNEL, max_files))

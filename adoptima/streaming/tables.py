@@ -42,15 +42,15 @@ def merge_by_date(
     updates.write.mode("overwrite").parquet(staged_updates)
     fresh = spark.read.schema(schema).parquet(staged_updates)
     current = read_kept(spark, path, schema)
+    # The touched dates are at most the days of the calendar: a bounded broadcast.
     dates = fresh.select(date_column).distinct()
-    touched = current.join(dates, date_column, "left_semi")
+    touched = current.join(F.broadcast(dates), date_column, "left_semi")
     unchanged = touched.join(fresh.select(*keys), list(keys), "left_anti")
     merged = unchanged.unionByName(fresh)
     staged_merge = f"{staging_root}/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").parquet(staged_merge)
     (
         spark.read.schema(schema).parquet(staged_merge)
-        .repartition(date_column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_column)
