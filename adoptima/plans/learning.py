@@ -114,28 +114,27 @@ def learned_best(
 # Impressions model
 # ---------------------------------------------------------------------------
 
-IMPRESSION_FEATURES = [
-    "log_impressions_yesterday", "advertising_pressure_today", "pressure_change",
-    "search_and_catalog_position_yesterday",
+IMPRESSION_LAGS = [
+    "impressions_yesterday", "impressions_m2", "impressions_m9", "impressions_m10",
+    "impressions_m11", "impressions_m12", "impressions_m13", "impressions_m14",
+]
+IMPRESSION_FEATURES = [f"log_{c}" for c in IMPRESSION_LAGS] + [
+    "advertising_pressure_today", "pressure_change", "search_and_catalog_position_yesterday",
 ]
 
 
 def impression_training_rows(history: DataFrame) -> DataFrame:
-    """One row per history row with impressions: log target and log/level features."""
+    """One row per history row with impressions: log target, log lags, pressure and position."""
+    def zero(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0.0))
+
     return history.filter(F.col("search_and_catalog_impressions").isNotNull()).select(
         "customer_key", "sku", "stats_date",
         F.log1p(F.greatest(F.col("search_and_catalog_impressions"), F.lit(0.0))).alias("label"),
-        F.log1p(F.greatest(F.coalesce("impressions_yesterday", F.lit(0.0)), F.lit(0.0))).alias(
-            "log_impressions_yesterday"
-        ),
-        F.coalesce("advertising_pressure_today", F.lit(0.0)).alias("advertising_pressure_today"),
-        (
-            F.coalesce("advertising_pressure_today", F.lit(0.0))
-            - F.coalesce("advertising_pressure_yesterday", F.lit(0.0))
-        ).alias("pressure_change"),
-        F.coalesce("search_and_catalog_position_yesterday", F.lit(0.0)).alias(
-            "search_and_catalog_position_yesterday"
-        ),
+        *[F.log1p(F.greatest(zero(c), F.lit(0.0))).alias(f"log_{c}") for c in IMPRESSION_LAGS],
+        zero("advertising_pressure_today").alias("advertising_pressure_today"),
+        (zero("advertising_pressure_today") - zero("advertising_pressure_yesterday")).alias("pressure_change"),
+        zero("search_and_catalog_position_yesterday").alias("search_and_catalog_position_yesterday"),
     )
 
 
@@ -164,8 +163,9 @@ class ImpressionsModel:
         pressure = num("candidate_pressure") if "candidate_pressure" in frame.columns else num(
             "advertising_pressure_today"
         )
+        features = {f"log_{c}": np.log1p(np.maximum(num(c), 0.0)) for c in IMPRESSION_LAGS}
         return {
-            "log_impressions_yesterday": np.log1p(np.maximum(num("impressions_yesterday"), 0.0)),
+            **features,
             "advertising_pressure_today": pressure,
             "pressure_change": pressure - num("advertising_pressure_yesterday"),
             "search_and_catalog_position_yesterday": num("search_and_catalog_position_yesterday"),
