@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DAY_NUMBER = "__day_number"
@@ -33,20 +33,34 @@ class TrailingMean:
     days: int
 
 
-def _window(keys: Sequence[str]) -> Window:
-    return Window.partitionBy(*keys).orderBy(F.col(DAY_NUMBER))
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _frame_sql(keys: Sequence[str], start: int, end: int) -> str:
+    partition = ", ".join(_quote(k) for k in keys)
+    return (
+        f"PARTITION BY {partition} ORDER BY {_quote(DAY_NUMBER)} "
+        f"RANGE BETWEEN {start} PRECEDING AND {end} PRECEDING"
+    )
+
+
+def feature_sql(keys: Sequence[str], spec: Lag | TrailingMean) -> str:
+    """The SQL of one feature: a ``RANGE`` frame over the day number, falling back to today."""
+    source = _quote(spec.source)
+    if isinstance(spec, Lag):
+        earlier = f"max({source}) OVER ({_frame_sql(keys, spec.days, spec.days)})"
+    else:
+        earlier = f"avg({source}) OVER ({_frame_sql(keys, spec.days, 1)})"
+    return f"coalesce({earlier}, {source}) AS {_quote(spec.target)}"
 
 
 def lag_expression(keys: Sequence[str], spec: Lag) -> Column:
-    frame = _window(keys).rangeBetween(-spec.days, -spec.days)
-    earlier = F.max(F.col(spec.source)).over(frame)
-    return F.coalesce(earlier, F.col(spec.source)).alias(spec.target)
+    return F.expr(feature_sql(keys, spec))
 
 
 def mean_expression(keys: Sequence[str], spec: TrailingMean) -> Column:
-    frame = _window(keys).rangeBetween(-spec.days, -1)
-    earlier = F.avg(F.col(spec.source)).over(frame)
-    return F.coalesce(earlier, F.col(spec.source)).alias(spec.target)
+    return F.expr(feature_sql(keys, spec))
 
 
 def add_calendar_features(
@@ -59,16 +73,14 @@ def add_calendar_features(
 
     ``keys`` identify a series and ``date_column`` is a ``DATE``. The input
     should hold one row per series and day; several rows of one day would
-    each see the same earlier values.
+    each see the same earlier values. All frames share one partitioning and
+    ordering, so they plan as one shuffle, one sort and one ``Window``
+    operator; they are written as one ``selectExpr`` so that planning stays
+    cheap however many features there are.
     """
-    expressions = []
-    for spec in features:
-        if isinstance(spec, Lag):
-            expressions.append(lag_expression(keys, spec))
-        else:
-            expressions.append(mean_expression(keys, spec))
     with_day = df.withColumn(DAY_NUMBER, F.unix_date(F.col(date_column)))
-    return with_day.select("*", *expressions).drop(DAY_NUMBER)
+    expressions = [feature_sql(keys, spec) for spec in features]
+    return with_day.selectExpr("*", *expressions).drop(DAY_NUMBER)
 
 
 def calendar_lag(

@@ -16,27 +16,54 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a dimension is broadcast. One row of a register or a
-# category tree is well under 1 KB, so this stays far below executor memory.
+# Bounds under which a dimension is broadcast: bytes of its input files (a
+# file-listing check, no Spark job), or rows for a frame without input files.
+# Compressed Parquet expands a few times in memory, so 64 MB on disk stays
+# far below executor memory.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_SALTS = 64
 
 
+def input_bytes(df: DataFrame) -> int | None:
+    """Total size of the files ``df`` reads, or None when it reads no files."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in files:
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        total += int(path.getFileSystem(conf).getFileStatus(path).getLen())
+    return total
+
+
+def is_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES,
+             max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` may be broadcast: its input files, else its row count, are under the bound."""
+    size = input_bytes(df)
+    if size is not None:
+        return size <= max_bytes
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def join_dimension(
     facts: DataFrame,
     dimension: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
     """``facts.join(dimension, on, how)`` for a dimension with at most one row per key.
 
-    The dimension's row count is checked (a small aggregate job over a small
-    table) before it is broadcast; a larger one takes a salted shuffle join.
+    The dimension's size is checked (its input files, see :func:`is_small`)
+    before it is broadcast; a larger one takes a salted shuffle join.
     """
     on = list(on)
-    if dimension.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if is_small(dimension, max_broadcast_bytes):
         return facts.join(F.broadcast(dimension), on, how)
     salt = "__salt"
     salted_facts = facts.withColumn(salt, (F.rand() * salts).cast("int"))
