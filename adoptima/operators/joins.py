@@ -67,7 +67,5 @@ def join_dimension(
         return facts.join(F.broadcast(dimension), on, how)
     salt = "__salt"
     salted_facts = facts.withColumn(salt, (F.rand() * salts).cast("int"))
-    replicated = dimension.crossJoin(
-        facts.sparkSession.range(salts).select(F.col("id").cast("int").alias(salt))
-    )
+    replicated = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_facts.join(replicated, on + [salt], how).drop(salt)

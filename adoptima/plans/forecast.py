@@ -190,27 +190,47 @@ def add_forecasts(
     )
 
 
-def profit_formula(p: Column, orders: Column, params: ForecastParams = DEFAULT_PARAMS) -> Column:
-    """Redeemed revenue minus ad cost on it, minus unit cost on every order."""
+def profit_formula(
+    p: Column,
+    orders: Column,
+    params: ForecastParams = DEFAULT_PARAMS,
+    redemption: Column | None = None,
+    fixed_cost: Column | None = None,
+) -> Column:
+    """Redeemed revenue minus ad cost on it, minus unit cost on every order.
+
+    ``redemption`` and ``fixed_cost`` may override the row's values per row;
+    otherwise the overrides in ``params`` apply, else the row's own values.
+    """
     orders = numeric_or_zero(orders)
-    redemption = (
-        F.lit(float(params.redemption_override))
-        if params.redemption_override is not None
-        else F.col(IN_REDEMPTION)
-    )
-    fixed = (
-        F.lit(float(params.fixed_cost_override))
-        if params.fixed_cost_override is not None
-        else F.col(IN_FIXED)
-    )
+    if redemption is None:
+        redemption = (
+            F.lit(float(params.redemption_override))
+            if params.redemption_override is not None
+            else F.col(IN_REDEMPTION)
+        )
+    if fixed_cost is None:
+        fixed_cost = (
+            F.lit(float(params.fixed_cost_override))
+            if params.fixed_cost_override is not None
+            else F.col(IN_FIXED)
+        )
+    fixed = fixed_cost
     revenue = orders * F.col(IN_PRICE) * redemption
     ad_cost = revenue * _p(p) / 100
     return nan_to_null(revenue - ad_cost - orders * (F.col(IN_COST) + fixed))
 
 
-def add_profit(scenarios: DataFrame, params: ForecastParams = DEFAULT_PARAMS, pressure: str = PRESSURE) -> DataFrame:
+def add_profit(
+    scenarios: DataFrame,
+    params: ForecastParams = DEFAULT_PARAMS,
+    pressure: str = PRESSURE,
+    redemption: Column | None = None,
+    fixed_cost: Column | None = None,
+) -> DataFrame:
     return prepare_inputs(scenarios).withColumn(
-        "expected_profit", profit_formula(F.col(pressure), F.col("expected_orders"), params)
+        "expected_profit",
+        profit_formula(F.col(pressure), F.col("expected_orders"), params, redemption, fixed_cost),
     )
 
 

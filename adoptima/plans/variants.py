@@ -16,10 +16,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adoptima.operators.grid import expand_column_grid
+from adoptima.operators.topn import top1
 from adoptima.params import DEFAULT_PARAMS, SENSITIVITY_SCENARIOS, ForecastParams
 from adoptima.plans import forecast
 
@@ -59,25 +60,49 @@ def refine_best(latest: DataFrame, params: ForecastParams = DEFAULT_PARAMS, step
 
 def sensitivity(latest: DataFrame, scenarios: Mapping[str, ForecastParams] = SENSITIVITY_SCENARIOS,
                 grid: Iterable[int] = range(101)) -> DataFrame:
-    """Best pressure and profit per SKU under each named parameter set."""
-    grid = list(grid)
-    parts = []
-    for name, params in scenarios.items():
-        best = best_over_grid(latest, grid, params)
-        parts.append(
-            best.select(
-                "customer_key", "sku", "stats_date", F.lit(name).alias("scenario"),
-                "optimal_pressure", "expected_profit",
-            )
+    """Best pressure and profit per SKU under each named parameter set, in one pass.
+
+    Each latest row is expanded next to a literal array of the parameter sets
+    (a ``Generate``, no join), then over the candidates; the best pick is per
+    SKU and set, so the whole report reuses the rows' (seller, SKU) clustering.
+    """
+    def value(v: float | None) -> Column:
+        return F.lit(None).cast("double") if v is None else F.lit(float(v))
+
+    sets = F.array(*[
+        F.struct(
+            F.lit(name).alias("scenario"),
+            value(p.position_slope).alias("position_slope"),
+            value(p.cr1_slope).alias("cr1_slope"),
+            value(p.fixed_cost_override).alias("fixed_cost"),
+            value(p.redemption_override).alias("redemption"),
         )
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+        for name, p in scenarios.items()
+    ])
+    base = next(iter(scenarios.values()))
+    rows = forecast.prepare_inputs(latest).withColumn("__set", F.explode(sets))
+    expanded = forecast.expand_scenarios(rows, list(grid))
+    predicted = forecast.add_forecasts(
+        expanded, base,
+        position_slope=F.col("__set.position_slope"), cr1_slope=F.col("__set.cr1_slope"),
+    )
+    profits = forecast.add_profit(
+        predicted, base,
+        redemption=F.coalesce(F.col("__set.redemption"), F.col(forecast.IN_REDEMPTION)),
+        fixed_cost=F.coalesce(F.col("__set.fixed_cost"), F.col(forecast.IN_FIXED)),
+    ).withColumn("scenario", F.col("__set.scenario"))
+    best = top1(
+        profits,
+        ["customer_key", "sku", "stats_date", "scenario"],
+        [F.col("expected_profit").desc_nulls_last(), F.col(P).asc()],
+    )
+    return best.select(
+        "customer_key", "sku", "stats_date", "scenario",
+        F.col(P).cast("int").alias("optimal_pressure"), "expected_profit",
+    )
 
 
-def profit_at_pressure(rows: DataFrame, pressure: F.Column, params: ForecastParams = DEFAULT_PARAMS,
-                       prefix: str = "__at") -> DataFrame:
+def profit_at_pressure(rows: DataFrame, pressure: Column, params: ForecastParams = DEFAULT_PARAMS) -> DataFrame:
     """Forecasts and profit of each row evaluated at ``pressure`` (any value, even outside 0..100)."""
     with_p = rows.withColumn(P, pressure)
     forecasts = forecast.add_profit(forecast.add_forecasts(with_p, params), params)
