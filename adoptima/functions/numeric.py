@@ -59,11 +59,6 @@ def row_mean_rate(values: Sequence[Column]) -> Column:
     return clip(mean, 0.0, 1.0)
 
 
-def round_half_away(column: Column, scale: int) -> Column:
-    """Round a decimal (exactly) or a double half away from zero."""
-    return F.round(column, scale)
-
-
 def integral_divide(left: Column, right: Column) -> Column:
     """Exact truncating division of two decimals, as a long (SQL ``div``)."""
     return F.call_function("div", left, right)

@@ -533,3 +533,10 @@ def stream_recommendation_refresh(spark: SparkSession, source_dir: str) -> DataF
     paths = StreamPaths(fresh_path(spark, "streams", _source_tag(source_dir), "refresh"))
     refresh.refresh_recommendations(spark, source_dir, load_sources(spark, source_dir), table, paths)
     return spark.table(table)
+
+
+def stale_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products whose stored recommendation is older than their newest qualifying sales day."""
+    return reports.stale_recommendations(
+        extract_sales(spark, source_dir), read_table(spark, source_dir, "recommendations")
+    )

@@ -55,14 +55,6 @@ def feature_sql(keys: Sequence[str], spec: Lag | TrailingMean) -> str:
     return f"coalesce({earlier}, {source}) AS {_quote(spec.target)}"
 
 
-def lag_expression(keys: Sequence[str], spec: Lag) -> Column:
-    return F.expr(feature_sql(keys, spec))
-
-
-def mean_expression(keys: Sequence[str], spec: TrailingMean) -> Column:
-    return F.expr(feature_sql(keys, spec))
-
-
 def add_calendar_features(
     df: DataFrame,
     keys: Sequence[str],

@@ -431,3 +431,22 @@ def distinct_skus_daily(sales_funnel: DataFrame, relative_error: float = 0.01) -
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("sku", relative_error).alias("skus"),
     )
+
+
+def stale_recommendations(sales: DataFrame, stored: DataFrame) -> DataFrame:
+    """Products whose newest cleaned sales day is later than their newest stored recommendation.
+
+    The stored table is keyed by SKU alone, so sales days are compared per SKU
+    over all sellers. Products never stored are listed with a null stored date.
+    """
+    latest_sales = sales.groupBy("sku").agg(F.max("stats_date").alias("latest_sales_date"))
+    latest_stored = stored.groupBy("sku").agg(
+        F.max_by("optimal_pressure", "stats_date").alias("stored_optimal_pressure"),
+        F.max("stats_date").alias("stored_date"),
+    )
+    joined = latest_sales.join(latest_stored, "sku", "left")
+    behind = F.datediff(F.col("latest_sales_date"), F.col("stored_date"))
+    return joined.filter(F.col("stored_date").isNull() | (behind > 0)).select(
+        "sku", "stored_date", "latest_sales_date", behind.cast("int").alias("days_behind"),
+        "stored_optimal_pressure",
+    )

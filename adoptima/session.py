@@ -55,14 +55,6 @@ def build_session(
     return builder.getOrCreate()
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime-settable recommended options on an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        if key == "spark.ui.enabled":
-            continue
-        spark.conf.set(key, value)
-
-
 def workspace_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, staged tables and run folders.
 
@@ -85,10 +77,3 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unique path under the workspace, for one run's output."""
     base = "/".join([workspace_dir(spark), *parts])
     return f"{base}/{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext.checkpoint`` at the workspace if nothing is set."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(workspace_dir(spark) + "/rdd_checkpoints")
-    return spark.sparkContext.getCheckpointDir()
