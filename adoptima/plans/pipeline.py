@@ -25,6 +25,30 @@ STAGE_NAMES = (
 )
 
 
+class Stages(Mapping[str, DataFrame]):
+    """The job's stages, each planned the first time it is asked for.
+
+    Asking for one stage plans only it and the stages it reads, so a report
+    on the daily metrics never plans the forecast.
+    """
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]], wrap: Callable[[str, DataFrame], DataFrame]):
+        self._builders = builders
+        self._wrap = wrap
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._wrap(name, self._builders[name]())
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
 def build_stages(
     sources: Sources,
     params: ForecastParams = DEFAULT_PARAMS,
@@ -33,69 +57,50 @@ def build_stages(
     reuse: Mapping[str, DataFrame] | None = None,
     observations: dict[str, Observation] | None = None,
     on_stage: Callable[[str, DataFrame], DataFrame] | None = None,
-) -> dict[str, DataFrame]:
-    """Plan every stage of the job; ``reuse`` supplies stages saved earlier.
+) -> Stages:
+    """Plan the stages of the job; ``reuse`` supplies stages saved earlier.
 
     The internal stages keep all the columns later stages read; the public
-    projections of each stage are :func:`stage_outputs`. With
-    ``observations`` each stage counts its rows while the job runs (an
-    ``Observation``, filled by the same action, no extra pass). ``on_stage``
-    may replace a freshly planned stage, e.g. by saving and re-reading it.
+    projections of each stage are :func:`public_view`. With ``observations``
+    each stage counts its rows while the job runs (an ``Observation``, filled
+    by the same action, no extra pass). ``on_stage`` may replace a freshly
+    planned stage, e.g. by saving and re-reading it.
     """
     reuse = dict(reuse or {})
     grid = list(grid)
 
-    def stage(name: str, make):
+    def wrap(name: str, df: DataFrame) -> DataFrame:
         if name in reuse:
             df = reuse[name]
-        else:
-            df = make()
-            if on_stage is not None:
-                df = on_stage(name, df)
+        elif on_stage is not None:
+            df = on_stage(name, df)
         if observations is not None:
             observation = Observation(name)
             df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
             observations[name] = observation
         return df
 
-    s: dict[str, DataFrame] = {}
-    s["extract_categories"] = stage(
-        "extract_categories", lambda: extract.extract_categories(sources.products, sources.categories)
-    )
-    s["extract_advertising"] = stage(
-        "extract_advertising", lambda: extract.extract_advertising(sources.ad_stats)
-    )
-    s["extract_prices"] = stage(
-        "extract_prices", lambda: extract.extract_prices(sources.prices, params)
-    )
-    s["extract_unit_cost"] = stage(
-        "extract_unit_cost", lambda: extract.extract_unit_cost(sources.costs)
-    )
-    s["extract_sales"] = stage(
-        "extract_sales", lambda: extract.extract_sales(sources.sales_funnel, sources.sellers, params)
-    )
-    s["feature_mart"] = stage(
-        "feature_mart",
-        lambda: features.feature_mart(
+    s: Stages
+
+    builders: dict[str, Callable[[], DataFrame]] = {
+        "extract_categories": lambda: extract.extract_categories(sources.products, sources.categories),
+        "extract_advertising": lambda: extract.extract_advertising(sources.ad_stats),
+        "extract_prices": lambda: extract.extract_prices(sources.prices, params),
+        "extract_unit_cost": lambda: extract.extract_unit_cost(sources.costs),
+        "extract_sales": lambda: extract.extract_sales(sources.sales_funnel, sources.sellers, params),
+        "feature_mart": lambda: features.feature_mart(
             s["extract_sales"], s["extract_categories"], s["extract_advertising"],
             s["extract_prices"], s["extract_unit_cost"], params,
         ),
-    )
-    s["daily_metrics"] = stage("daily_metrics", lambda: features.daily_metrics(s["feature_mart"]))
-    # Internally the history stage keeps the daily columns next to the features.
-    s["history_features"] = stage(
-        "history_features", lambda: features.with_history_features(s["daily_metrics"])
-    )
-    s["pressure_scenarios"] = stage(
-        "pressure_scenarios", lambda: forecast.pressure_scenarios(s["history_features"], grid)
-    )
-    s["predict_metrics"] = stage(
-        "predict_metrics", lambda: forecast.add_forecasts(s["pressure_scenarios"], params, models)
-    )
-    s["expected_profit"] = stage(
-        "expected_profit", lambda: forecast.add_profit(s["predict_metrics"], params)
-    )
-    s["best_pressure"] = stage("best_pressure", lambda: forecast.best_pressure(s["expected_profit"]))
+        "daily_metrics": lambda: features.daily_metrics(s["feature_mart"]),
+        # Internally the history stage keeps the daily columns next to the features.
+        "history_features": lambda: features.with_history_features(s["daily_metrics"]),
+        "pressure_scenarios": lambda: forecast.pressure_scenarios(s["history_features"], grid),
+        "predict_metrics": lambda: forecast.add_forecasts(s["pressure_scenarios"], params, models),
+        "expected_profit": lambda: forecast.add_profit(s["predict_metrics"], params),
+        "best_pressure": lambda: forecast.best_pressure(s["expected_profit"]),
+    }
+    s = Stages(builders, wrap)
     return s
 
 

@@ -1,7 +1,7 @@
 """Reading the source tables.
 
-Every source is read with its declared schema; a column whose stored type
-differs is cast to the declared one, so later plans can rely on the types.
+Every source is read with its declared schema, so later plans can rely on
+the types.
 Seller restriction and the as-of cutoff are plain filters that Catalyst
 pushes into the Parquet scan (``PushedFilters`` in ``explain``).
 """
@@ -22,17 +22,12 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one table and conform it to its declared schema, in declared order."""
-    schema = TABLE_SCHEMAS[name]
-    raw = spark.read.parquet(table_path(source_dir, name))
-    stored = dict(raw.dtypes)
-    columns = []
-    for field in schema.fields:
-        column = F.col(field.name)
-        if stored.get(field.name) != field.dataType.simpleString():
-            column = column.cast(field.dataType)
-        columns.append(column.alias(field.name))
-    return raw.select(*columns)
+    """Read one table with its declared schema, in declared order.
+
+    The schema is given to the reader, so no file footer is inspected while
+    planning; Parquet columns are read as the declared types.
+    """
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
 def read_seller_slice(
