@@ -297,9 +297,7 @@ def coefficient_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def profit_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profit gained per SKU by moving today's pressure to the recommended one."""
-    stages = pipeline.build_stages(load_sources(spark, source_dir))
-    latest = forecast.latest_rows(stages["history_features"])
-    return variants.profit_uplift(latest, stages["best_pressure"])
+    return variants.profit_uplift(_latest(spark, source_dir))
 
 
 def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -221,6 +221,14 @@ def profit_formula(
     return nan_to_null(revenue - ad_cost - orders * (F.col(IN_COST) + fixed))
 
 
+def profit_at(p: Column, params: ForecastParams = DEFAULT_PARAMS) -> Column:
+    """Expected profit of a prepared feature row at pressure ``p``, as one expression."""
+    position = position_formula(p, params)
+    impressions = impressions_formula(p, position, params)
+    orders = orders_formula(impressions, cr1_formula(p, params), cr2_formula(p, params))
+    return profit_formula(p, orders, params)
+
+
 def add_profit(
     scenarios: DataFrame,
     params: ForecastParams = DEFAULT_PARAMS,

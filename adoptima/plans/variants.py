@@ -41,19 +41,25 @@ def best_over_grid(
 
 def refine_best(latest: DataFrame, params: ForecastParams = DEFAULT_PARAMS, step: int = 10,
                 lower: int = 0, upper: int = 100) -> DataFrame:
-    """Coarse grid ``lower..upper`` by ``step``, then every integer within ``step - 1`` of its winner."""
+    """Coarse grid ``lower..upper`` by ``step``, then every integer within ``step - 1`` of its winner.
+
+    The coarse winner row still carries its product's feature columns, so the
+    fine candidates are exploded from it directly: no join back to the
+    feature rows and no shuffle beyond the per-product picks.
+    """
     coarse_grid = list(range(lower, upper + 1, step))
     coarse = forecast.pick_best(
         forecast.add_profit(
             forecast.add_forecasts(forecast.expand_scenarios(latest, coarse_grid), params), params
         )
-    ).select("customer_key", "sku", "stats_date", F.col(P).alias("__coarse"))
-    with_coarse = latest.join(coarse, ["customer_key", "sku", "stats_date"], "inner")
+    )
+    winner = F.col(P)
     fine = F.sequence(
-        F.greatest(F.lit(lower), F.col("__coarse") - (step - 1)),
-        F.least(F.lit(upper), F.col("__coarse") + (step - 1)),
+        F.greatest(F.lit(lower), winner - (step - 1)),
+        F.least(F.lit(upper), winner + (step - 1)),
     )
-    scenarios = expand_column_grid(with_coarse, fine, P).drop("__coarse")
+    base = coarse.withColumn("__fine", fine).drop(P, *forecast.FORECAST_COLUMNS, "expected_profit")
+    scenarios = expand_column_grid(base, F.col("__fine"), P).drop("__fine")
     profits = forecast.add_profit(forecast.add_forecasts(scenarios, params), params)
     return forecast.best_pressure(profits)
 
@@ -102,21 +108,22 @@ def sensitivity(latest: DataFrame, scenarios: Mapping[str, ForecastParams] = SEN
     )
 
 
-def profit_at_pressure(rows: DataFrame, pressure: Column, params: ForecastParams = DEFAULT_PARAMS) -> DataFrame:
-    """Forecasts and profit of each row evaluated at ``pressure`` (any value, even outside 0..100)."""
-    with_p = rows.withColumn(P, pressure)
-    forecasts = forecast.add_profit(forecast.add_forecasts(with_p, params), params)
-    return forecasts
+def profit_uplift(latest: DataFrame, params: ForecastParams = DEFAULT_PARAMS,
+                  grid: Iterable[int] = range(101)) -> DataFrame:
+    """Gain of the recommended pressure over today's, per SKU.
 
-
-def profit_uplift(latest: DataFrame, best: DataFrame, params: ForecastParams = DEFAULT_PARAMS) -> DataFrame:
-    """Gain of the recommended pressure over today's, per SKU."""
-    at_current = profit_at_pressure(
-        latest, F.col("advertising_pressure_today").cast("double"), params
-    ).select("customer_key", "sku", "stats_date", F.col("expected_profit").alias("profit_at_current"))
-    joined = best.join(at_current, ["customer_key", "sku", "stats_date"], "inner")
-    return joined.select(
-        "customer_key", "sku", "stats_date", "current_pressure", "optimal_pressure",
+    The winning scenario row still holds its product's prepared inputs, so
+    the profit at today's pressure is one more expression on that row (no
+    second pass and no join).
+    """
+    scenarios = forecast.expand_scenarios(latest, list(grid))
+    best = forecast.pick_best(forecast.add_profit(forecast.add_forecasts(scenarios, params), params))
+    today = F.col("advertising_pressure_today").cast("double")
+    with_current = best.withColumn("profit_at_current", forecast.profit_at(today, params))
+    return with_current.select(
+        "customer_key", "sku", "stats_date",
+        F.col("advertising_pressure_today").cast("double").alias("current_pressure"),
+        F.col(P).cast("int").alias("optimal_pressure"),
         "profit_at_current", F.col("expected_profit").alias("optimal_profit"),
         (F.col("expected_profit") - F.col("profit_at_current")).alias("uplift"),
     )

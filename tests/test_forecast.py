@@ -129,8 +129,7 @@ def test_refined_search_equals_full_grid_on_single_peaked_profit(spark):
 
 def test_uplift_is_gain_over_todays_pressure(spark):
     latest = feature_row(spark, cr1=0.01)
-    best = forecast.best_pressure(scenarios(spark, cr1=0.01))
-    row = variants.profit_uplift(latest, best).first()
+    row = variants.profit_uplift(latest).first()
     at_ten = by_pressure(scenarios(spark, [10], cr1=0.01))[10]["expected_profit"]
     assert row["profit_at_current"] == pytest.approx(at_ten)
     assert row["uplift"] == pytest.approx(row["optimal_profit"] - at_ten)
