@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 TURN_START, TURN_MIDDLE, TURN_END = "<|", "|>\n", "\n"
 TRAINED_ROLE = "assistant"
 
-_ROLE, _TEXT = F.col("role"), F.coalesce("text", F.lit(""))
-
 
 def conversation_turns(turns: DataFrame) -> DataFrame:
     """One row per conversation: ``conv_id`` and ``turns``, an array of role and text in order.
@@ -25,7 +23,9 @@ def conversation_turns(turns: DataFrame) -> DataFrame:
     count once. Turns without a ``conv_id`` belong to no conversation and are
     left out; a null role is "user", a null text is empty.
     """
-    turn = F.struct("turn", F.coalesce(_ROLE, F.lit("user")).alias("role"), _TEXT.alias("text"))
+    turn = F.struct(
+        "turn", F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    )
     return (
         turns.filter("conv_id IS NOT NULL").groupBy("conv_id").agg(F.array_sort(F.collect_set(turn)).alias("turns"))
         .select("conv_id", F.transform("turns", lambda t: F.struct(t["role"], t["text"])).alias("turns"))
