@@ -119,6 +119,8 @@ def _search(
 
 def _matrix(column: pa.Array) -> np.ndarray:
     """A list column, all of one length, as rows of a matrix in double precision."""
+    if not len(column):
+        return np.empty((0, 0))
     return np.asarray(column.flatten().to_numpy(zero_copy_only=False), np.float64).reshape(len(column), -1)
 
 
@@ -174,8 +176,8 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _with_cells(usable: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
-    """Project the vectors and place each in a cell; also the splits of the cells' tree."""
+def _with_cells(usable: DataFrame, size: int) -> DataFrame:
+    """Project the vectors and place each in a cell."""
     directions = np.random.default_rng(SEED).standard_normal((size, DIRECTIONS))
     total = usable.count()
     sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).select("embedding").toPandas()
@@ -206,7 +208,7 @@ def _with_cells(usable: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
                 [batch.column(0), batch.column(1), lists, pa.array(node)], ["vec_id", "embedding", "shadow", "cell"]
             )
 
-    return usable.mapInArrow(place, "vec_id long, embedding array<double>, shadow array<double>, cell long"), splits
+    return usable.mapInArrow(place, "vec_id long, embedding array<double>, shadow array<double>, cell long")
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -223,9 +225,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     stop = chi_square_quantile(CONFIDENCE, DIRECTIONS)
     usable = usable_vectors(vectors)
     lengths = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    size = lengths["size"] if lengths else 0
+    if lengths is None:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    size = lengths["size"]
     fits = F.size("embedding") == size
-    placed, splits = _with_cells(usable.filter(fits), size)
+    placed = _with_cells(usable.filter(fits), size)
     placed = staged(placed, "vectors")
     cell_counts = {row["cell"]: row["count"] for row in placed.groupBy("cell").count().collect()}
     blocks = {cell: n // BLOCK_VECTORS + 1 for cell, n in cell_counts.items()}
@@ -235,7 +239,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     sides = placed.groupBy("cell").agg(*per_side).orderBy("cell").collect()
     boxes = np.array([list(row)[1:] for row in sides], np.float64).reshape(-1, 2, DIRECTIONS)
 
-    n_blocks = F.element_at(F.create_map(*[F.lit(int(x)) for pair in blocks.items() for x in pair]), F.col("cell").cast("int")) if blocks else F.lit(1)
+    n_blocks = F.element_at(F.array(*[F.lit(blocks.get(c, 1)) for c in range(max(cells) + 1)]), F.col("cell").cast("int") + 1)
     base = placed.select(
         "cell", F.pmod(F.xxhash64("vec_id"), n_blocks).alias("block"), F.lit(False).alias("asks"), "vec_id",
         F.lit(0.0).alias("bound"), "embedding", "shadow",

@@ -61,16 +61,24 @@ def preference_examples(pairs: DataFrame) -> DataFrame:
     """Format pairs of conversations, one row per row of ``pairs``.
 
     ``pairs`` has ``pair_id``, ``chosen`` and ``rejected``, arrays of turns with
-    ``role`` and ``text``; a null array is an empty conversation. Returns
+    ``role`` and ``text``; a null array is an empty conversation, a null role is
+    "user", a null text is empty. Returns
     ``pair_id``, ``n_common`` (turns they share from the start), ``prompt`` (those
     turns), ``chosen`` and ``rejected`` (the turns that follow) and, for each,
     ``chosen_mask`` and ``rejected_mask``: spans of the completion (code points,
     end exclusive) to train on. Equal conversations leave two empty completions.
     """
     nothing = F.expr("cast(array() as array<struct<role:string,text:string>>)")
-    named = pairs.select(
-        "pair_id", F.coalesce("chosen", nothing).alias("better"), F.coalesce("rejected", nothing).alias("worse")
-    )
+
+    def filled(turns: str) -> Column:
+        return F.transform(
+            F.coalesce(turns, nothing),
+            lambda t: F.struct(
+                F.coalesce(t["role"], F.lit("user")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")
+            ),
+        )
+
+    named = pairs.select("pair_id", filled("chosen").alias("better"), filled("rejected").alias("worse"))
     same = F.zip_with("better", "worse", lambda a, b: F.coalesce(a == b, F.lit(False)))
     differs = F.array_position(same, False)
     common = F.when(differs > 0, differs - 1).otherwise(F.size("better")).cast("int")
