@@ -29,31 +29,32 @@ def _by_date(df):
 
 
 def test_lag_uses_exact_calendar_days_and_falls_back_to_today(spark):
-    gap = _history(spark, [
-        ("2026-01-01", 0.10, 0.30, 0.1, 10, 100, 90, 10),
-        ("2026-01-02", 0.20, 0.35, 0.2, 20, 200, 80, 20),
-        ("2026-01-04", 0.40, 0.45, 0.4, 40, 400, 60, 40),
-    ])
-    out = _by_date(history_features(gap))
-    assert out["2026-01-02"]["cr1_yesterday"] == pytest.approx(0.10)
-    # Jan 3 is missing: yesterday falls back to the day's own value ...
-    assert out["2026-01-04"]["cr1_yesterday"] == pytest.approx(0.40)
-    # ... while the 2-day lag reaches Jan 2 across the gap.
-    assert out["2026-01-04"]["cr1_m2"] == pytest.approx(0.20)
-    # A SKU's first day lags to itself.
-    assert out["2026-01-01"]["impressions_m14"] == pytest.approx(100)
+    out = _by_date(history_features(_history(spark, [
+        ("2026-03-05", 0.031, 0.52, 0.04, 4, 710, 33, 22),
+        ("2026-03-08", 0.047, 0.61, 0.07, 7, 655, 41, 31),
+        ("2026-03-10", 0.058, 0.44, 0.02, 2, 980, 29, 57),
+        ("2026-03-19", 0.012, 0.39, 0.09, 9, 120, 77, 3),
+    ])))
+    # No day follows its predecessor directly, so every "yesterday" is the day's own value.
+    assert [out[d]["impressions_yesterday"] for d in sorted(out)] == [710, 655, 980, 120]
+    # Two days before March 10 there is a row, three days before March 8 none of the lags looks.
+    assert out["2026-03-10"]["cr1_m2"] == pytest.approx(0.047) and out["2026-03-08"]["cr1_m2"] == pytest.approx(0.047)
+    # March 19 reaches back 9, 11 and 14 days.
+    last = out["2026-03-19"]
+    assert [last[f"cr2_m{n}"] for n in (9, 10, 11, 13, 14)] == pytest.approx([0.44, 0.39, 0.61, 0.39, 0.52])
 
 
 def test_trailing_mean_excludes_today(spark):
-    mean = _history(spark, [
-        ("2026-01-01", 0.10, 0.30, 0.1, 10, 100, 90, 10),
-        ("2026-01-02", 0.20, 0.40, 0.2, 20, 200, 80, 20),
-        ("2026-01-03", 0.30, 0.50, 0.3, 30, 300, 70, 30),
-    ])
-    out = _by_date(history_features(mean))
-    assert out["2026-01-03"]["cr1_avg5"] == pytest.approx(0.15)
-    assert out["2026-01-03"]["cr2_avg5"] == pytest.approx(0.35)
-    assert out["2026-01-01"]["cr1_avg5"] == pytest.approx(0.10)
+    out = _by_date(history_features(_history(spark, [
+        ("2026-05-11", 0.08, 0.71, 0, 0, 1, 1, 1),
+        ("2026-05-14", 0.02, 0.13, 0, 0, 1, 1, 1),
+        ("2026-05-16", 0.05, 0.90, 0, 0, 1, 1, 1),
+        ("2026-05-17", 0.60, 0.27, 0, 0, 1, 1, 1),
+    ])))
+    # May 12 to 16 hold two of the rows; May 11 is outside.
+    assert out["2026-05-17"]["cr1_avg5"] == pytest.approx(0.035)
+    assert out["2026-05-17"]["cr2_avg15"] == pytest.approx(0.58)
+    assert out["2026-05-11"]["cr2_avg5"] == pytest.approx(0.71)
 
 
 def test_null_on_the_lag_day_falls_back_to_today(spark):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
 
 from adoptima import jobs
 from adoptima.plans import storage
@@ -96,4 +95,3 @@ def test_stage_row_counts_match_the_stages(spark, sf001):
     assert counts["pressure_scenarios"] == 101 * counts["best_pressure"]
     assert counts["extract_sales"] == jobs.extract_sales(spark, sf001).count()
     assert counts["feature_mart"] >= counts["daily_metrics"] == counts["history_features"]
-    assert F is not None

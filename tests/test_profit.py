@@ -50,13 +50,15 @@ CHOICE_SCHEMA = (
 
 def test_higher_profit_wins_and_columns_are_renamed(spark):
     rows = [
-        ("S1", day("2026-01-01"), 1, "A-1", 15.0, 20, 80.0, 1000.0, 0.10, 0.20, 20.0, 100.0),
-        ("S1", day("2026-01-01"), 1, "A-1", 15.0, 30, 70.0, 1200.0, 0.11, 0.20, 26.4, 150.0),
+        ("S3", day("2026-04-09"), 88, "MUG", 6.0, p, 41.0 - p, 300.0 + p, 0.04, 0.5, 6.1 + p, profit_value)
+        for p, profit_value in [(3, 12.5), (8, 31.0), (12, 30.9)]
     ]
-    best = forecast.best_pressure(spark.createDataFrame(rows, CHOICE_SCHEMA)).first()
-    assert best["optimal_pressure"] == 30
-    assert best["current_pressure"] == 15.0
-    assert best.asDict().keys() >= {"expected_position", "expected_profit", "offer_id"}
+    best = forecast.best_pressure(spark.createDataFrame(rows, CHOICE_SCHEMA)).first().asDict()
+    assert best == {
+        "customer_key": "S3", "stats_date": day("2026-04-09"), "sku": 88, "offer_id": "MUG", "current_pressure": 6.0,
+        "optimal_pressure": 8, "expected_position": 33.0, "expected_impressions": 308.0, "expected_cr1": 0.04,
+        "expected_cr2": 0.5, "expected_orders": 14.1, "expected_profit": 31.0,
+    }
 
 
 def test_ties_go_to_the_lower_pressure_and_nan_sorts_last(spark):
