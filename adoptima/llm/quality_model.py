@@ -2,8 +2,8 @@
 
 Each word has a fixed sparse random vector; adding up those of its neighbours
 over the whole corpus gives its context vector. A document is the mean and the
-spread of its words' vectors, which shows runs of one word as clearly as odd
-vocabulary. A two-layer network learns labels from that, and a temperature,
+spread of its words' vectors, which show odd vocabulary, and how alike
+neighbouring words are, which shows runs of one word. A two-layer network learns labels from that, and a temperature,
 fitted on rows it has not seen, turns its output into probabilities.
 
 Words are hashed into a fixed number of buckets, so the vectors take two
@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 from adoptima.llm.staging import shuffle_width
 
 BUCKETS, SIZE = 1 << 14, 32
+#: What is pooled of a document: mean, spread, likeness of neighbours and number of words.
+FEATURES = 2 * SIZE + 2
 #: Entries of a word's random vector that are not zero, and how far away neighbours may stand.
 NONZERO, WINDOW = 2, 2
 #: Rows of the table that travel together when tasks add up their parts.
 SLICE = 256
 #: Most labelled rows that the network learns from.
 MAX_LABELLED = 20_000
-HIDDEN, EPOCHS, BATCH, RATE = 32, 40, 128, 3e-3
+HIDDEN, EPOCHS, BATCH, RATE = 32, 30, 128, 3e-3
 KEEP_FROM = 0.7
 SEED = 11
 
@@ -105,15 +107,24 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def pooled(text: str | None, vectors: np.ndarray) -> np.ndarray:
-    """Mean and standard deviation of the vectors of a text's words; zeros without words."""
+    """A text's features, from the vectors of its words.
+
+    Mean and standard deviation in each direction, the mean product of
+    neighbouring words' vectors (1 for one word repeated, also without a
+    neighbour), and the logarithm of the number of words.
+    """
     codes = word_buckets(text)
-    total, squares = np.zeros(SIZE), np.zeros(SIZE)
+    total, squares, likeness = np.zeros(SIZE), np.zeros(SIZE), 0.0
     for start in range(0, len(codes), 1 << 16):
-        rows = vectors[codes[start : start + (1 << 16)]]
+        rows = vectors[codes[start : start + (1 << 16) + 1]]
+        likeness += float(np.einsum("ij,ij->", rows[1:], rows[:-1]))
+        rows = rows[: 1 << 16]
         total += rows.sum(0)
         squares += np.einsum("ij,ij->j", rows, rows)
-    mean = total / max(len(codes), 1)
-    return np.concatenate([mean, np.sqrt(np.maximum(squares / max(len(codes), 1) - mean**2, 0))])
+    count = max(len(codes), 1)
+    mean = total / count
+    spread = np.sqrt(np.maximum(squares / count - mean**2, 0))
+    return np.concatenate([mean, spread, [likeness / (count - 1) if count > 1 else 1.0, np.log(count)]])
 
 
 @dataclass(frozen=True)
@@ -187,11 +198,11 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int = MA
     known = pool.mapInArrow(run, "doc_id long, features binary").join(marked, F.col("doc_id") == F.col("labelled"))
     rows = known.orderBy(F.xxhash64("doc_id"), "doc_id", "features").limit(max_labelled).select("features", "quality").toArrow()
     y = np.array(rows.column("quality").to_pylist(), float)
-    x = np.frombuffer(b"".join(rows.column("features").to_pylist()), np.float32).reshape(len(y), 2 * SIZE).astype(float)
+    x = np.frombuffer(b"".join(rows.column("features").to_pylist()), np.float32).reshape(len(y), FEATURES).astype(float)
     if len(set(y.tolist())) < 2:
         share = np.clip(y.mean() if len(y) else 0.5, 1e-3, 1 - 1e-3)
-        flat = (np.zeros((2 * SIZE, 1)), np.zeros(1), np.zeros(1), np.log(share / (1 - share)))
-        return QualityModel(vectors, np.zeros(2 * SIZE), np.ones(2 * SIZE), flat)
+        flat = (np.zeros((FEATURES, 1)), np.zeros(1), np.zeros(1), np.log(share / (1 - share)))
+        return QualityModel(vectors, np.zeros(FEATURES), np.ones(FEATURES), flat)
     shift, scale = x.mean(0), x.std(0) + 1e-6
     held = np.arange(len(y)) % 5 == 0
     weights = _train((x[~held] - shift) / scale, y[~held])
