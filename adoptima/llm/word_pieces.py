@@ -14,24 +14,28 @@ tokenizer itself starts a new piece there.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from adoptima.llm.staging import staged
 from adoptima.llm.word_table import frequent_from, word_counts
 
-_SPACE = r"\t-\r\x1c-\x20\x85\xa0  -     　"
+_SPACE = r"\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A space that white space or the end of the text follows, where a text must not be cut.
 _NO_CUT = re.compile(rf" (?:[{_SPACE}]|\Z)")
 _CUT = re.compile(rf" (?=[^{_SPACE}])")
+#: Where byte-level tokenizers start a new piece.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Rare words that a task remembers.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 
 def words_between_spaces(text: str) -> list[str]:
@@ -39,22 +43,44 @@ def words_between_spaces(text: str) -> list[str]:
     return _CUT.split(text) if _NO_CUT.search(text) else text.split(" ")
 
 
-def _later_words(text: str) -> list[bytes]:
+def _later_words(text: str) -> list[str]:
     """All words but the first, which no space precedes."""
-    return [word.encode() for word in words_between_spaces(text)[1:]]
+    return words_between_spaces(text)[1:]
 
 
-def _packed(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    """Ids of each text, as 32-bit numbers in a byte string."""
-    found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    return [np.array(one.ids, np.int32).tobytes() for one in found]
-
+def vocabulary_pieces(spec: str) -> list[bytes]:
+    """The bytes that each id stands for, by id.
 
-def _tokenizer(spec: str) -> Tokenizer:
+    A byte-level vocabulary writes printable Latin-1 bytes as themselves and
+    the other 68 as the characters from U+0100 on, in order.
+    """
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in plain]
+    byte_of = {chr(byte): byte for byte in plain} | {chr(0x100 + i): byte for i, byte in enumerate(others)}
     tokenizer = Tokenizer.from_str(spec)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    special = tokenizer.get_added_tokens_decoder()
+    pieces = [b""] * tokenizer.get_vocab_size()
+    for piece, i in tokenizer.get_vocab().items():
+        pieces[i] = piece.encode() if i in special else bytes(map(byte_of.__getitem__, piece))
+    return pieces
+
+
+def word_encoder(spec: str) -> Callable[[str], bytes]:
+    """Encodes short texts into ids, packed as 32-bit numbers.
+
+    The vocabulary's ids follow the order of its merges, as those of byte-level
+    vocabularies do, so they serve as ranks for the faster encoder.
+    """
+    special = {token.content: i for i, token in Tokenizer.from_str(spec).get_added_tokens_decoder().items()}
+    ranks = {piece: i for i, piece in enumerate(vocabulary_pieces(spec)) if i not in special.values()}
+    encoding = Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(text: str) -> bytes:
+        marked = any(token in text for token in special)
+        ids = encoding.encode(text, allowed_special="all") if marked else encoding.encode_ordinary(text)
+        return array("i", ids).tobytes()
+
+    return encode
 
 
 def read_tokenizer(path: str) -> str:
@@ -68,10 +94,10 @@ def shared_words(texts: DataFrame, spec: str) -> dict[str, bytes]:
     frequent = counts.filter(F.col("n") >= F.greatest(F.lit(2), F.lit(frequent_from(counts))))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(spec)
+        encoded = word_encoder(spec)
         for batch in batches:
             words = [word.as_py().decode() for word in batch.column(0)]
-            ids = _packed(tokenizer, [f" {word}" for word in words])
+            ids = [encoded(f" {word}") for word in words]
             yield pa.record_batch([pa.array(words, pa.string()), pa.array(ids, pa.binary())], ["word", "ids"])
 
     table = frequent.select("word").mapInArrow(encode, "word string, ids binary").toArrow()
@@ -90,22 +116,21 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     table = docs.sparkSession.sparkContext.broadcast(shared_words(docs.select("text"), spec))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(spec)
+        encoded = word_encoder(spec)
         shared, own = table.value, {}
 
         def encode(text: str) -> bytes:
             first, *words = words_between_spaces(text)
             found = list(map(shared.get, words))
-            if None in found:
-                gaps = [i for i, ids in enumerate(found) if ids is None]
-                new = list({words[i] for i in gaps if words[i] not in own})
-                if len(own) > REMEMBERED:
-                    own.clear()
-                    new = list({words[i] for i in gaps})
-                own.update(zip(new, _packed(tokenizer, [f" {word}" for word in new])))
-                for i in gaps:
-                    found[i] = own[words[i]]
-            return b"".join([*_packed(tokenizer, [first]), *found])
+            if len(own) > REMEMBERED:
+                own.clear()
+            for i, ids in enumerate(found):
+                if ids is None:
+                    word = words[i]
+                    if word not in own:
+                        own[word] = encoded(f" {word}")
+                    found[i] = own[word]
+            return b"".join([encoded(first), *found])
 
         for batch in batches:
             for start in range(0, len(batch), 256):
@@ -120,23 +145,6 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>")
 
 
-def vocabulary_pieces(spec: str) -> list[bytes]:
-    """The bytes that each id stands for, by id.
-
-    A byte-level vocabulary writes printable Latin-1 bytes as themselves and
-    the other 68 as the characters from U+0100 on, in order.
-    """
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in plain]
-    byte_of = {chr(byte): byte for byte in plain} | {chr(0x100 + i): byte for i, byte in enumerate(others)}
-    tokenizer = _tokenizer(spec)
-    special = {i: token.content for i, token in tokenizer.get_added_tokens_decoder().items()}
-    pieces = [b""] * tokenizer.get_vocab_size()
-    for piece, i in tokenizer.get_vocab().items():
-        pieces[i] = piece.encode() if i in special else bytes(map(byte_of.__getitem__, piece))
-    return pieces
-
-
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """``encoded`` (``doc_id``, ``ids``) with the ``text`` that the ids stand for; null ids give an empty text."""
     pieces = vocabulary_pieces(read_tokenizer(tokenizer_path))

@@ -15,14 +15,15 @@ SHARED_WORDS = 1 << 18
 HELD_WORDS = 300_000
 
 
-def word_counts(texts: DataFrame, split: Callable[[str], Iterable[bytes]]) -> DataFrame:
+def word_counts(texts: DataFrame, split: Callable[[str], Iterable[str | bytes]]) -> DataFrame:
     """``word`` (binary) and ``n`` (bigint) over the single text column of ``texts``; nulls have no words.
 
+    Words of type ``str`` are counted as their UTF-8 bytes.
     Tasks count before the shuffle, so a very common word sends one row per task.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[bytes] = Counter()
+        held: Counter[str | bytes] = Counter()
 
         def flush() -> pa.RecordBatch:
             rows = [pa.array(held.keys(), pa.binary()), pa.array(held.values(), pa.int64())]
