@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -150,17 +151,24 @@ def _result_columns(df: DataFrame) -> DataFrame:
     return df.select(*forecast.RESULT_COLUMNS)
 
 
-def optimal_pressure(spark: SparkSession, source_dir: str, seller: str = HOT_SELLER) -> DataFrame:
-    """Whole job for one seller, upserted into a result table seeded from the stored rows."""
+def optimal_pressure(
+    spark: SparkSession, source_dir: str, seller: str = HOT_SELLER, result_table: str | None = None
+) -> DataFrame:
+    """Whole job for one seller, upserted into ``result_table`` (see :func:`runs.result_table`).
+
+    The rows that each stage produced are logged.
+    """
     sources = load_sources(spark, source_dir).for_seller(seller)
-    table = runs.seeded_result_table(spark, source_dir)
+    table = runs.result_table(spark, source_dir, result_table)
     result = runs.run_recommendations(spark, sources, table)
     return _result_columns(result.best)
 
 
-def optimal_pressure_all_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Whole job for every seller in one run, upserted into a seeded result table."""
-    table = runs.seeded_result_table(spark, source_dir)
+def optimal_pressure_all_sellers(
+    spark: SparkSession, source_dir: str, result_table: str | None = None
+) -> DataFrame:
+    """Whole job for every seller in one run, upserted into ``result_table``; stage counts are logged."""
+    table = runs.result_table(spark, source_dir, result_table)
     result = runs.run_recommendations(spark, load_sources(spark, source_dir), table)
     return _result_columns(result.best)
 
@@ -172,9 +180,36 @@ def optimal_pressure_as_of(spark: SparkSession, source_dir: str, cutoff: dt.date
     return _result_columns(stages["best_pressure"])
 
 
+def optimal_pressure_as_of_seller(
+    spark: SparkSession, source_dir: str, seller: str = HOT_SELLER, cutoff: dt.datetime = AS_OF_CUTOFF
+) -> DataFrame:
+    """One seller's recommendations as a run at ``cutoff`` would have computed them (nothing written)."""
+    sources = load_sources(spark, source_dir).for_seller(seller).as_of(cutoff)
+    return _result_columns(pipeline.build_stages(sources)["best_pressure"])
+
+
+REPLAYED_RUNS = tuple(dt.datetime(2026, month, 1) for month in range(2, 8))
+
+
+def replay_runs(
+    spark: SparkSession, source_dir: str, result_table: str | None = None,
+    run_times: tuple[dt.datetime, ...] = REPLAYED_RUNS,
+) -> DataFrame:
+    """A result table as monthly runs in the past would have filled it, each seeing what was loaded by then."""
+    table = result_table or f"replayed_{uuid.uuid4().hex[:12]}"
+    if not spark.catalog.tableExists(table):
+        storage.create_result_table(spark, table, fresh_path(spark, "tables", table))
+    for run_time in run_times:
+        batch = storage.prepare_for_storage(optimal_pressure_as_of(spark, source_dir, run_time))
+        storage.upsert(
+            spark, table, batch, f"{workspace_dir(spark)}/tables/{table}", run_time.replace(tzinfo=dt.timezone.utc)
+        )
+    return spark.table(table)
+
+
 def resume_after_stop(spark: SparkSession, source_dir: str, run_id: str = MANUAL_RUN_ID) -> DataFrame:
     """Whole job saving every stage under the run folder, reusing stages saved earlier."""
-    table = runs.seeded_result_table(spark, source_dir)
+    table = runs.result_table(spark, source_dir)
     result = runs.run_recommendations(
         spark, load_sources(spark, source_dir), table, run_id=run_id,
         runs_root=f"{workspace_dir(spark)}/runs/{_source_tag(source_dir)}",
@@ -187,7 +222,7 @@ def backfill_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     stages = pipeline.build_stages(load_sources(spark, source_dir))
     best = _result_columns(backfill.backfill_best(stages["history_features"]))
     staged = stage_table(best, fresh_path(spark, "staging", "backfill"))
-    table = runs.seeded_result_table(spark, source_dir)
+    table = runs.result_table(spark, source_dir)
     storage.upsert(
         spark, table, storage.prepare_for_storage(staged),
         f"{workspace_dir(spark)}/tables/{table}",
@@ -197,7 +232,7 @@ def backfill_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def upsert_results(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored result table after upserting every seller's recommendations."""
-    table = runs.seeded_result_table(spark, source_dir)
+    table = runs.result_table(spark, source_dir)
     result = runs.run_recommendations(spark, load_sources(spark, source_dir), table, count_stages=False)
     return result.table
 
@@ -525,11 +560,15 @@ def stream_funnel_daily_totals(spark: SparkSession, source_dir: str) -> DataFram
     return streaming.kept_funnel_daily(spark, paths, sellers)
 
 
-def stream_recommendation_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stored recommendations after refreshing every product whose rows streamed in."""
-    table = runs.seeded_result_table(spark, source_dir)
-    paths = StreamPaths(fresh_path(spark, "streams", _source_tag(source_dir), "refresh"))
-    refresh.refresh_recommendations(spark, source_dir, load_sources(spark, source_dir), table, paths)
+def stream_recommendation_refresh(
+    spark: SparkSession, source_dir: str, result_table: str | None = None
+) -> DataFrame:
+    """Stored recommendations after refreshing every product whose rows streamed in.
+
+    A further call with the same table goes on where the last one ended.
+    """
+    table = runs.result_table(spark, source_dir, result_table or f"refreshed_{_source_tag(source_dir)}")
+    refresh.refresh_recommendations(spark, source_dir, table, StreamPaths(runs.stream_folder(spark, table)))
     return spark.table(table)
 
 

@@ -1,12 +1,13 @@
-"""Joining large fact rows to small dimension tables without a skewed shuffle.
+"""Joining large fact rows to dimension tables without a skewed shuffle.
 
 A join on a low-cardinality key (a seller, a category type) would hash all
-fact rows by that key, so one seller holding a third of the rows would land
-in one task, and every later operator could reuse that skewed partitioning.
-Dimensions are therefore joined by broadcast when their size is checked to
-be under a bound; beyond the bound the fact side is salted and the
-dimension replicated once per salt value, which spreads a hot key over many
-tasks.
+fact rows by that key, so one seller holding a third of the rows would land in
+one task. Fact rows therefore also carry a salt, a hash of the columns that
+tell them apart, and the dimension is repeated once per salt value. The plan
+is the same at every size: Spark broadcasts a small dimension and shuffles a
+large one, and in a shuffle a hot key is spread over as many tasks as there are
+salts. The salt depends on the row alone, so a repeated task gives every row
+the same one.
 """
 
 from __future__ import annotations
@@ -16,56 +17,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Bounds under which a dimension is broadcast: bytes of its input files (a
-# file-listing check, no Spark job), or rows for a frame without input files.
-# Compressed Parquet expands a few times in memory, so 64 MB on disk stays
-# far below executor memory.
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-DEFAULT_BROADCAST_ROWS = 2_000_000
-DEFAULT_SALTS = 64
-
-
-def input_bytes(df: DataFrame) -> int | None:
-    """Total size of the files ``df`` reads, or None when it reads no files."""
-    files = df.inputFiles()
-    if not files:
-        return None
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for name in files:
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        total += int(path.getFileSystem(conf).getFileStatus(path).getLen())
-    return total
-
-
-def is_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES,
-             max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` may be broadcast: its input files, else its row count, are under the bound."""
-    size = input_bytes(df)
-    if size is not None:
-        return size <= max_bytes
-    return df.limit(max_rows + 1).count() <= max_rows
+SALTS = 16
+_SALT = "__salt"
 
 
 def join_dimension(
-    facts: DataFrame,
-    dimension: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-    salts: int = DEFAULT_SALTS,
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], spread: Sequence[str], salts: int = SALTS
 ) -> DataFrame:
-    """``facts.join(dimension, on, how)`` for a dimension with at most one row per key.
+    """Left join of ``facts`` with a dimension that has at most one row per key.
 
-    The dimension's size is checked (its input files, see :func:`is_small`)
-    before it is broadcast; a larger one takes a salted shuffle join.
+    ``spread`` names the columns of ``facts`` that tell rows with the same key
+    apart.
     """
-    on = list(on)
-    if is_small(dimension, max_broadcast_bytes):
-        return facts.join(F.broadcast(dimension), on, how)
-    salt = "__salt"
-    salted_facts = facts.withColumn(salt, (F.rand() * salts).cast("int"))
-    replicated = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted_facts.join(replicated, on + [salt], how).drop(salt)
+    salted = facts.withColumn(_SALT, F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))
+    repeated = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(repeated, [*on, _SALT], "left").drop(_SALT)

@@ -31,7 +31,7 @@ def extract_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
             F.col("type_name").asc_nulls_last(),
         ],
     )
-    return join_dimension(products, names, ["type_id"]).select(
+    return join_dimension(products, names, ["type_id"], ["customer_key", "sku"]).select(
         "customer_key", "sku", "offer_id", "category_1_name", "category_2_name", "type_name"
     )
 
@@ -144,7 +144,7 @@ def seller_register(sellers: DataFrame) -> DataFrame:
 
 def project_sales(rows: DataFrame, sellers: DataFrame, params: ForecastParams = DEFAULT_PARAMS) -> DataFrame:
     """The 28 typed columns of a cleaned funnel row, with the seller's project."""
-    joined = join_dimension(rows, seller_register(sellers), ["customer_key"])
+    joined = join_dimension(rows, seller_register(sellers), ["customer_key"], ["sku", "date_period"])
     units = F.col("ordered_units")
     return joined.select(
         F.col("id"),

@@ -21,10 +21,14 @@ from adoptima.params import DEFAULT_PARAMS, ForecastParams
 SERIES_KEYS = ["customer_key", "sku"]
 DAY_KEYS = ["customer_key", "sku", "stats_date"]
 
-GROUP_KEYS = [
+NAME_COLUMNS = [
     "sku", "stats_date", "category_1_name", "category_2_name", "type_name", "product",
     "model", "offer_id", "project_index", "customer_key", "company_name",
 ]
+# Columns that a product-day's single cleaned sales row fixes. They are picked, not grouped by,
+# so plans that do not use them never read or shuffle the long titles.
+SALES_ROW_COLUMNS = ["product", "model", "project_index", "company_name"]
+GROUP_KEYS = [name for name in NAME_COLUMNS if name not in SALES_ROW_COLUMNS]
 SUM_COLUMNS = [
     "added_to_cart_total", "units_ordered", "unique_visitors_product_page",
     "search_and_catalog_impressions", "added_to_cart_from_product_page", "ordered_amount",
@@ -43,7 +47,7 @@ MEASURES = [
     "morning_price_unchanged", "unit_cost_price", "base_fixed_cost_per_unit",
     "redemption_prct", "unit_margin", "cr1", "cr2",
 ]
-FEATURE_COLUMNS = GROUP_KEYS + MEASURES
+FEATURE_COLUMNS = NAME_COLUMNS + MEASURES
 _NOT_DOUBLE = {"id", "created_at"}
 
 
@@ -86,7 +90,7 @@ def feature_mart(
         }
     )
     return filled.select(
-        *[F.col(c) for c in GROUP_KEYS],
+        *[F.col(c) for c in NAME_COLUMNS],
         *[F.col(c) if c in _NOT_DOUBLE else F.col(c).cast("double").alias(c) for c in MEASURES],
     )
 
@@ -103,7 +107,9 @@ def daily_metrics(mart: DataFrame) -> DataFrame:
         aggregates[c] = F.avg(c).alias(c)
     for c in MAX_COLUMNS:
         aggregates[c] = F.max(c).alias(c)
-    grouped = clipped.groupBy(*GROUP_KEYS).agg(*[aggregates[c] for c in MEASURES])
+    grouped = clipped.groupBy(*GROUP_KEYS).agg(
+        *[F.any_value(c).alias(c) for c in SALES_ROW_COLUMNS], *[aggregates[c] for c in MEASURES]
+    )
     return grouped.select(*FEATURE_COLUMNS)
 
 

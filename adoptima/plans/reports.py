@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adoptima.operators.joins import join_dimension
 from adoptima.operators.topn import top_n
 from adoptima.plans import extract
 from adoptima.sources.tables import Sources
@@ -279,7 +278,7 @@ def seller_summary(uplift: DataFrame, sellers: DataFrame) -> DataFrame:
         F.avg(F.col("optimal_pressure").cast("double")).alias("mean_optimal_pressure"),
         F.avg("current_pressure").alias("mean_current_pressure"),
     )
-    return join_dimension(grouped, extract.seller_register(sellers), ["customer_key"]).select(
+    return grouped.join(extract.seller_register(sellers), "customer_key", "left").select(
         "customer_key", "project_index", "skus", "raise", "lower", "keep", "total_uplift",
         "total_expected_profit", "mean_optimal_pressure", "mean_current_pressure",
     )

@@ -59,9 +59,9 @@ def workspace_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, staged tables and run folders.
 
     It is the cluster's ``spark.checkpoint.dir``. When that is unset, the
-    folder under ``spark.sql.warehouse.dir`` is used, which on a cluster is
-    shared storage as well. The engine never falls back to a machine-local
-    temporary folder.
+    folder under ``spark.sql.warehouse.dir`` is used. That folder is local by
+    default, which other machines cannot see, so on a cluster a local one is
+    refused.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -69,6 +69,9 @@ def workspace_dir(spark: SparkSession) -> str:
         configured = checkpoint if checkpoint else None
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        local = warehouse.startswith(("file:", "/"))
+        if local and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = warehouse.rstrip("/") + "/adoptima_work"
     return configured.rstrip("/")
 

@@ -73,12 +73,21 @@ def read_csv_checkpoint(spark: SparkSession, path: str, schema: T.StructType) ->
     )
 
 
+def _on_file_system(spark: SparkSession, path: str):
+    """The (Hadoop-compatible) file system that holds ``path``, and the path on it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    files, found = _on_file_system(spark, path)
+    return bool(files.exists(found))
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling step has just written and no longer needs."""
+    files, found = _on_file_system(spark, path)
+    files.delete(found, True)
 
 
 def checkpoint_complete(spark: SparkSession, path: str) -> bool:
@@ -89,10 +98,10 @@ def checkpoint_complete(spark: SparkSession, path: str) -> bool:
 def export_partitioned(df: DataFrame, path: str, partition_column: str) -> None:
     """Write ``df`` as Parquet with one subfolder per value, replacing earlier contents.
 
-    Rows are not shuffled by the partition value first: a value holding a
-    large share of the rows would otherwise be written by a single task.
+    Rows are gathered by value first, so a value has few files; Spark splits
+    values that hold a large share of the rows.
     """
-    df.write.mode("overwrite").partitionBy(partition_column).parquet(path)
+    df.hint("rebalance", partition_column).write.mode("overwrite").partitionBy(partition_column).parquet(path)
 
 
 def stage_table(df: DataFrame, path: str) -> DataFrame:

@@ -21,13 +21,16 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, source_dir: str, name: str, landed: bool = False) -> DataFrame:
     """Read one table with its declared schema, in declared order.
 
+    ``landed`` adds files that later loads put beside it, named like the table
+    with more letters behind.
+
     The schema is given to the reader, so no file footer is inspected while
     planning; Parquet columns are read as the declared types.
     """
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(source_dir, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(source_dir, name) + "*" * landed)
 
 
 def read_seller_slice(
@@ -68,8 +71,11 @@ class Sources:
         )
 
     def as_of(self, cutoff: dt.datetime) -> Sources:
-        """Keep only loaded rows a run at ``cutoff`` could have seen."""
-        stamp = F.lit(cutoff).cast("timestamp_ntz")
+        """Keep only loaded rows a run at ``cutoff`` could have seen.
+
+        The cutoff is wall-clock time like the load times; no time zone shifts it.
+        """
+        stamp = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
         return self.map(
             lambda name, df: df.filter(F.col(LOAD_TIME_COLUMN[name]) <= stamp)
             if name in LOAD_TIME_COLUMN
@@ -77,10 +83,10 @@ class Sources:
         )
 
 
-def load_sources(spark: SparkSession, source_dir: str) -> Sources:
+def load_sources(spark: SparkSession, source_dir: str, landed: bool = False) -> Sources:
     return Sources(
         **{
-            name: read_table(spark, source_dir, name)
+            name: read_table(spark, source_dir, name, landed)
             for name in (
                 "categories", "sellers", "products", "ad_stats", "prices", "costs", "sales_funnel",
             )

@@ -1,22 +1,18 @@
 """Streaming jobs that keep the cleaned tables and daily totals current.
 
-* Advertising: loads stream in, late ones included. A streaming aggregation
-  keeps, per (seller, SKU, day), the winning valid load (latest load, then
-  the smaller spend, then the smaller revenue) in the state store; every
-  micro-batch merges the keys whose winner changed into the kept table and
-  recomputes the daily spend totals of the days it touched from the kept
-  rows, so a restated load's old figures leave the totals.
-* Sales: the same with the lowest-position valid row per SKU-day, the funnel
-  projection (project from the seller register as it stands) and the daily
-  funnel totals.
-* Recommendations: every micro-batch of sales or advertising rows names the
-  products whose data just arrived; their recommendations are recomputed
-  from their whole history and upserted.
-
-Progress (source offsets and aggregation state) lives in the checkpoint
-folder, so a stopped job restarts without losing or double-counting rows.
-No watermark is set: lateness never drops a row, and the state holds one
-row per key (bounded by the keys, not by the rows that arrive).
+* Advertising: per (seller, SKU, day) the table keeps the winning valid load
+  (latest load, then the smaller spend, then the smaller revenue), however late
+  it arrives. Spend totals of the days touched are worked out anew from the
+  kept rows, so a restated load's old figures leave them.
+* Sales: the same with the raw lowest-position row per SKU-day and the daily
+  funnel totals. Project codes are joined when the table is read, so they are
+  always those of the seller register as it stands.
+* Recommendations: every micro-batch names the products whose data just
+  arrived; see :mod:`adoptima.streaming.refresh`.
+
+The checkpoint folder holds source offsets only; the kept table is the state.
+A stopped job restarts without losing or double-counting rows, and lateness
+never drops one.
 """
 
 from __future__ import annotations
@@ -24,12 +20,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adoptima.plans import extract, reports
 from adoptima.sources.schemas import AD_STATS, SALES_FUNNEL
 from adoptima.sources.tables import read_table
-from adoptima.streaming.tables import merge_by_date, read_kept
+from adoptima.streaming.tables import fold_in, read_kept, replace_days
 
 
 @dataclass(frozen=True)
@@ -63,10 +58,9 @@ def file_stream(spark: SparkSession, folder: str, pattern: str, schema, max_file
     return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "update") -> None:
+def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(handler)
         .trigger(availableNow=True)
         .start()
@@ -78,23 +72,6 @@ def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "update
 # Advertising
 # ---------------------------------------------------------------------------
 
-AD_KEYS = ["customer_key", "models_sku", "date_period"]
-KEPT_AD_SCHEMA = AD_STATS
-
-
-def ad_winners(loads: DataFrame) -> DataFrame:
-    """Streaming aggregation: the valid load in force per seller, SKU and day."""
-    winner = F.max_by(
-        F.struct("expences", "revenue", "date_load"),
-        F.struct(F.col("date_load"), -F.col("expences"), -F.col("revenue")),
-    )
-    return (
-        loads.filter(F.col("revenue") > 0)
-        .groupBy(*AD_KEYS)
-        .agg(winner.alias("w"))
-        .select(*AD_KEYS, "w.expences", "w.revenue", "w.date_load")
-    )
-
 
 def keep_latest_ad_loads(
     spark: SparkSession, folder: str, pattern: str, paths: StreamPaths, max_files: int | None = None
@@ -102,73 +79,44 @@ def keep_latest_ad_loads(
     """Run the advertising stream until the files present now are processed."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        updates = batch.select(*[F.col(f.name).cast(f.dataType) for f in KEPT_AD_SCHEMA.fields])
-        merge_by_date(spark, paths.kept, updates, AD_KEYS, "date_period", paths.staging)
-        kept = read_kept(spark, paths.kept, KEPT_AD_SCHEMA)
-        days = updates.select("date_period").distinct()
-        touched = kept.join(F.broadcast(days), "date_period", "left_semi")
-        totals = reports.daily_spend(touched.select("customer_key", "date_period", "expences", "revenue"))
-        merge_by_date(spark, paths.totals, totals, ["customer_key", "date_period"], "date_period", paths.staging)
+        days = fold_in(batch, paths.kept, "date_period", extract.latest_valid_ad_loads, paths.staging)
+        if days:
+            kept = read_kept(spark, paths.kept, AD_STATS, "date_period", days)
+            replace_days(reports.daily_spend(kept), paths.totals, "date_period")
 
-    stream = ad_winners(file_stream(spark, folder, pattern, AD_STATS, max_files))
-    _run(stream, handle, paths.checkpoint)
+    run_available(file_stream(spark, folder, pattern, AD_STATS, max_files), handle, paths.checkpoint)
 
 
 def kept_advertising(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return extract.advertising_columns(read_kept(spark, paths.kept, KEPT_AD_SCHEMA))
+    return extract.advertising_columns(read_kept(spark, paths.kept, AD_STATS))
 
 
 def kept_ad_spend_daily(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    schema = "customer_key string, date_period date, skus bigint, spend decimal(28,4), revenue decimal(28,4), spend_share double"
-    empty = spark.createDataFrame([], schema)
-    return read_kept(spark, paths.totals, empty.schema)
+    template = reports.daily_spend(spark.createDataFrame([], AD_STATS))
+    return read_kept(spark, paths.totals, template.schema)
 
 
 # ---------------------------------------------------------------------------
 # Sales
 # ---------------------------------------------------------------------------
 
-SALES_KEYS = ["customer_key", "sku", "date_period"]
-
-
-def sales_winners(rows: DataFrame) -> DataFrame:
-    """Streaming aggregation: the valid lowest-position row per seller, SKU and day."""
-    others = [f.name for f in SALES_FUNNEL.fields if f.name not in SALES_KEYS]
-    winner = F.min_by(F.struct(*others), F.struct("position_category", "id"))
-    return (
-        rows.filter(extract.sales_row_valid())
-        .groupBy(*SALES_KEYS)
-        .agg(winner.alias("w"))
-        .select(*SALES_KEYS, *[F.col(f"w.{c}").alias(c) for c in others])
-    )
-
 
 def keep_clean_sales(
-    spark: SparkSession,
-    folder: str,
-    pattern: str,
-    sellers: DataFrame,
-    paths: StreamPaths,
-    max_files: int | None = None,
+    spark: SparkSession, folder: str, pattern: str, sellers: DataFrame, paths: StreamPaths, max_files: int | None = None
 ) -> None:
     """Run the sales stream until the files present now are processed."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in SALES_FUNNEL.fields])
-        updates = extract.project_sales(rows, sellers)
-        merge_by_date(spark, paths.kept, updates, ["customer_key", "sku", "stats_date"], "stats_date", paths.staging)
-        kept = read_kept(spark, paths.kept, updates.schema)
-        days = updates.select("stats_date").distinct()
-        totals = reports.funnel_daily(kept.join(F.broadcast(days), "stats_date", "left_semi"))
-        merge_by_date(spark, paths.totals, totals, ["customer_key", "stats_date"], "stats_date", paths.staging)
+        days = fold_in(batch, paths.kept, "date_period", extract.best_sales_rows, paths.staging)
+        if days:
+            kept = read_kept(spark, paths.kept, SALES_FUNNEL, "date_period", days)
+            replace_days(reports.funnel_daily(extract.project_sales(kept, sellers)), paths.totals, "stats_date")
 
-    stream = sales_winners(file_stream(spark, folder, pattern, SALES_FUNNEL, max_files))
-    _run(stream, handle, paths.checkpoint)
+    run_available(file_stream(spark, folder, pattern, SALES_FUNNEL, max_files), handle, paths.checkpoint)
 
 
 def kept_sales(spark: SparkSession, paths: StreamPaths, sellers: DataFrame) -> DataFrame:
-    template = extract.project_sales(spark.createDataFrame([], SALES_FUNNEL), sellers)
-    return read_kept(spark, paths.kept, template.schema)
+    return extract.project_sales(read_kept(spark, paths.kept, SALES_FUNNEL), sellers)
 
 
 def kept_funnel_daily(spark: SparkSession, paths: StreamPaths, sellers: DataFrame) -> DataFrame:

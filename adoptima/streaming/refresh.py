@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from adoptima.plans import runs
 from adoptima.sources.schemas import AD_STATS, SALES_FUNNEL
-from adoptima.sources.tables import Sources
-from adoptima.streaming.jobs import StreamPaths, _run, file_stream
+from adoptima.sources.sinks import stage_table
+from adoptima.sources.tables import Sources, load_sources
+from adoptima.streaming.jobs import StreamPaths, file_stream, run_available
 
 PRODUCT_COLUMN = {
     "products": "sku",
@@ -40,14 +41,13 @@ def restrict_to_products(sources: Sources, keys: DataFrame) -> Sources:
 
 
 def refresh_recommendations(
-    spark: SparkSession,
-    folder: str,
-    sources: Sources,
-    result_table: str,
-    paths: StreamPaths,
-    max_files: int | None = None,
+    spark: SparkSession, folder: str, result_table: str, paths: StreamPaths, max_files: int | None = None
 ) -> None:
-    """Run until the files present now are processed, upserting refreshed products."""
+    """Run until the files present now are processed, upserting refreshed products.
+
+    The recomputation reads the same files as the stream, those that have just
+    landed included.
+    """
     sales_keys = file_stream(spark, folder, "sales_funnel.parquet*", SALES_FUNNEL, max_files).select(
         "customer_key", "sku"
     )
@@ -56,13 +56,9 @@ def refresh_recommendations(
     )
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        staged = f"{paths.staging}/keys_{epoch_id}"
-        batch.filter(F.col("sku").isNotNull()).distinct().write.mode("overwrite").parquet(staged)
-        affected = spark.read.parquet(staged)
-        if affected.isEmpty():
-            return
-        runs.run_recommendations(
-            spark, restrict_to_products(sources, affected), result_table, count_stages=False
-        )
+        affected = stage_table(batch.filter(F.col("sku").isNotNull()).distinct(), f"{paths.staging}/keys_{epoch_id}")
+        if not affected.isEmpty():
+            sources = restrict_to_products(load_sources(spark, folder, landed=True), affected)
+            runs.run_recommendations(spark, sources, result_table, count_stages=False)
 
-    _run(sales_keys.unionByName(ad_keys), handle, paths.checkpoint, output_mode="append")
+    run_available(sales_keys.unionByName(ad_keys), handle, paths.checkpoint)

@@ -7,7 +7,9 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from adoptima.operators.joins import join_dimension
 from adoptima.plans import pipeline
 from adoptima.sources.tables import load_sources
 
@@ -82,3 +84,22 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     assert "GreaterThan(ordered_units,0)" in block
     # Only the columns the decision reads are scanned (no unused visitor counters).
     assert "session_view_search" not in block and "conv_tocart_pdp" not in block
+
+
+def test_decision_never_reads_titles(spark, sf0001):
+    plan = _plan(pipeline.build_stages(load_sources(spark, sf0001))["best_pressure"])
+    scans = [set(re.findall(r"(\w+)#", scan)) for scan in re.findall(r"FileScan parquet \[([^]]*)\]", plan)]
+    sales = [columns for columns in scans if "position_category" in columns]
+    assert sales and not any(columns & {"name", "company_name"} for columns in sales)
+
+
+def test_hot_key_is_spread_and_no_row_is_lost(no_broadcast):
+    facts = no_broadcast.range(3000).selectExpr("id", "if(id % 3 = 0, id, 7) AS seller")
+    names = no_broadcast.range(2000).selectExpr("id AS seller", "id * 10 AS code")
+    joined = join_dimension(facts, names, ["seller"], ["id"])
+    rows = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert {(r["id"], r["code"]) for r in rows} == {
+        (i, None if i % 3 == 0 and i >= 2000 else 10 * (i if i % 3 == 0 else 7)) for i in range(3000)
+    }
+    assert len(rows) == 3000
+    assert len({r["task"] for r in rows if r["seller"] == 7}) > 1

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import time
 import uuid
 
+from adoptima import jobs
 from adoptima.plans import pipeline, runs, storage
 from adoptima.sources.sinks import checkpoint_complete, run_folder_name
 from adoptima.sources.tables import load_sources, read_table
@@ -59,3 +62,41 @@ def test_rerun_leaves_the_table_as_one_run_and_other_sellers_untouched(spark, wo
             assert after[key] == row
     counts = first.stage_rows()
     assert counts["pressure_scenarios"] == 101 * counts["best_pressure"]
+
+
+def test_job_writes_to_the_named_table_and_a_rerun_changes_nothing(spark, workdir, sf0001, caplog):
+    name = f"named_{uuid.uuid4().hex[:8]}"
+    with caplog.at_level("INFO", logger="adoptima.plans.runs"):
+        best = jobs.optimal_pressure(spark, sf0001, result_table=name).count()
+    assert f"best_pressure: {best} rows" in caplog.text
+    once = _rows(spark.table(name))
+    jobs.optimal_pressure(spark, sf0001, result_table=name)
+    assert _rows(spark.table(name)) == once
+
+
+def test_cutoff_is_wall_clock_time_in_any_time_zone(spark, sf0001, monkeypatch):
+    loads = read_table(spark, sf0001, "sales_funnel").select("date_load").distinct().orderBy("date_load")
+    cutoff = loads.collect()[loads.count() // 2]["date_load"]
+    wanted = read_table(spark, sf0001, "sales_funnel").filter(f"date_load <= timestamp_ntz'{cutoff}'").count()
+    for zone in ("Europe/Moscow", "America/Los_Angeles"):
+        monkeypatch.setenv("TZ", zone)
+        time.tzset()
+        try:
+            assert load_sources(spark, sf0001).as_of(cutoff).sales_funnel.count() == wanted
+        finally:
+            monkeypatch.undo()
+            time.tzset()
+
+
+def test_replayed_runs_keep_first_creation_time_and_last_values(spark, sf0001):
+    times = (dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 20))
+    name = f"replayed_{uuid.uuid4().hex[:8]}"
+    table = {(r["stats_date"], r["sku"]): r for r in jobs.replay_runs(spark, sf0001, name, times).collect()}
+    runs_ = [{(r["stats_date"], r["sku"]): r for r in storage.prepare_for_storage(
+        jobs.optimal_pressure_as_of(spark, sf0001, at)).collect()} for at in times]
+    assert set(table) == set(runs_[0]) | set(runs_[1])
+    for key, row in table.items():
+        newest = runs_[1].get(key) or runs_[0][key]
+        assert row["created_at"] == times[key not in runs_[0]]
+        assert [row[c] for c in storage.VALUE_COLUMNS] == [newest[c] for c in storage.VALUE_COLUMNS]
+    assert _rows(jobs.replay_runs(spark, sf0001, name, times)) == sorted(map(tuple, table.values()))
