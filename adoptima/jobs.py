@@ -24,6 +24,7 @@ from adoptima.plans import (
     features,
     forecast,
     learning,
+    outcomes,
     pipeline,
     quality,
     reports,
@@ -289,6 +290,30 @@ def read_seller_slice(spark: SparkSession, source_dir: str, seller: str = HOT_SE
     return tables.read_seller_slice(spark, source_dir, "sales_funnel", seller)
 
 
+LOADS_PER_DAY = """
+    SELECT date_period, count(*) AS loads, CAST(sum(revenue) AS DECIMAL(28, 4)) AS revenue
+    FROM sales_funnel
+    WHERE customer_key = :seller AND date_period BETWEEN :first_day AND :last_day
+    GROUP BY date_period
+"""
+MARCH = {"seller": HOT_SELLER, "first_day": dt.date(2026, 3, 1), "last_day": dt.date(2026, 3, 31)}
+
+
+def read_query(
+    spark: SparkSession, source_dir: str, query: str = LOADS_PER_DAY, values: dict[str, object] = MARCH
+) -> DataFrame:
+    """A caller's own query over the source tables, its values bound by name."""
+    return tables.read_query(spark, source_dir, query, values)
+
+
+def recommendation_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What followed each stored recommendation: ad pressure and daily profit, a week before and after."""
+    results = outcomes.daily_results(
+        extract_sales(spark, source_dir), extract_advertising(spark, source_dir), extract_unit_cost(spark, source_dir)
+    )
+    return outcomes.recommendation_outcomes(read_table(spark, source_dir, "recommendations"), results)
+
+
 def recommendation_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """How a new batch of recommendations differs from the stored table."""
     stages = pipeline.build_stages(load_sources(spark, source_dir))
@@ -320,6 +345,13 @@ def optimal_pressure_custom_grid(spark: SparkSession, source_dir: str) -> DataFr
     return _result_columns(variants.best_over_grid(_latest(spark, source_dir), CUSTOM_GRID))
 
 
+def optimal_pressure_real_redemption(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Best pressure per SKU when only the share of order value really paid for counts."""
+    return outcomes.best_with_real_redemption(
+        _latest(spark, source_dir), read_table(spark, source_dir, "settlements")
+    )
+
+
 def refine_optimal_pressure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Coarse-to-fine best pressure: step-10 grid, then every integer near its winner."""
     return _result_columns(variants.refine_best(_latest(spark, source_dir)))
@@ -506,7 +538,10 @@ def fit_conversion_response(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def learned_optimal_pressure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Best pressure using category slopes learned from history."""
-    history = _history(spark, source_dir)
+    # Both fits and the decision read the history, which is computed once.
+    history = stage_table(
+        _history(spark, source_dir).drop(*features.SALES_ROW_COLUMNS), fresh_path(spark, "staging", "history")
+    )
     latest = forecast.latest_rows(history)
     return _result_columns(
         learning.learned_best(

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from adoptima.params import DEFAULT_PARAMS, DEFAULT_PRESSURE_GRID, ForecastParams
 from adoptima.plans import forecast
+from adoptima.session import fresh_path
+from adoptima.sources.sinks import stage_table
 
 CATEGORY_NAMES = ["category_1_name", "category_2_name", "type_name"]
 
@@ -147,7 +149,8 @@ class ImpressionsModel:
     """Row-wise impressions model: exp of a linear function of log history and pressure.
 
     Used through the forecast's model hook, it reads ``candidate_pressure`` as
-    the pressure of the scenario.
+    the pressure of the scenario. A history column that the frame lacks is an
+    error: read as 0, it would give far too low a forecast.
     """
 
     def __init__(self, intercept: float, coefficients: dict[str, float]):
@@ -156,8 +159,6 @@ class ImpressionsModel:
 
     def _features(self, frame: pd.DataFrame) -> dict[str, np.ndarray]:
         def num(name):
-            if name not in frame.columns:
-                return np.zeros(len(frame))
             return pd.to_numeric(frame[name], errors="coerce").fillna(0).to_numpy("float64")
 
         pressure = num("candidate_pressure") if "candidate_pressure" in frame.columns else num(
@@ -189,7 +190,10 @@ def fit_impressions(history: DataFrame, test_share_percent: int = 20, reg_param:
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    rows = impression_training_rows(history).withColumn("__test", holdout_split(history, test_share_percent))
+    rows = stage_table(
+        impression_training_rows(history).withColumn("__test", holdout_split(history, test_share_percent)),
+        fresh_path(history.sparkSession, "staging", "impressions"),
+    )
     assembled = VectorAssembler(inputCols=IMPRESSION_FEATURES, outputCol="features").transform(rows)
     train = assembled.filter(~F.col("__test"))
     fitted = LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param).fit(train)

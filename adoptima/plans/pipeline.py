@@ -54,11 +54,10 @@ def build_stages(
     params: ForecastParams = DEFAULT_PARAMS,
     grid: Iterable[int] = DEFAULT_PRESSURE_GRID,
     models: Mapping[str, Any] | None = None,
-    reuse: Mapping[str, DataFrame] | None = None,
     observations: dict[str, Observation] | None = None,
     on_stage: Callable[[str, DataFrame], DataFrame] | None = None,
 ) -> Stages:
-    """Plan the stages of the job; ``reuse`` supplies stages saved earlier.
+    """Plan the stages of the job.
 
     The internal stages keep all the columns later stages read; the public
     projections of each stage are :func:`public_view`. With ``observations``
@@ -66,13 +65,10 @@ def build_stages(
     by the same action, no extra pass). ``on_stage`` may replace a freshly
     planned stage, e.g. by saving and re-reading it.
     """
-    reuse = dict(reuse or {})
     grid = list(grid)
 
     def wrap(name: str, df: DataFrame) -> DataFrame:
-        if name in reuse:
-            df = reuse[name]
-        elif on_stage is not None:
+        if on_stage is not None:
             df = on_stage(name, df)
         if observations is not None:
             observation = Observation(name)
@@ -121,7 +117,3 @@ def public_view(name: str, df: DataFrame) -> DataFrame:
             *forecast.FORECAST_COLUMNS, "expected_profit",
         )
     return df
-
-
-def stage_outputs(stages: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: public_view(name, df) for name, df in stages.items()}

@@ -377,9 +377,6 @@ def funnel_daily(sales: DataFrame) -> DataFrame:
     )
 
 
-PRESSURE_BUCKETS = ["0", "1-5", "6-10", "11-20", "21-50", "51-100", ">100"]
-
-
 def pressure_bucket(pressure: Column) -> Column:
     return (
         F.when(pressure <= 0, F.lit("0"))
@@ -424,11 +421,14 @@ def pressure_quantiles(advertising: DataFrame, categories: DataFrame, accuracy:
     )
 
 
-def distinct_skus_daily(sales_funnel: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct products per seller and day, with the exact row count."""
+def distinct_skus_daily(sales_funnel: DataFrame) -> DataFrame:
+    """Approximate distinct products per seller and day, with the exact row count.
+
+    The sketch grows with what it has counted, so the many small groups stay small.
+    """
     return sales_funnel.groupBy("customer_key", "date_period").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("sku", relative_error).alias("skus"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("sku", 14)).alias("skus"),
     )
 
 

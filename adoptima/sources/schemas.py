@@ -94,6 +94,17 @@ RECOMMENDATIONS = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+SETTLEMENTS = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("date_load", T.TimestampNTZType()),
+    T.StructField("customer_key", T.StringType()),
+    T.StructField("sku", T.LongType()),
+    T.StructField("date_period", T.DateType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("units", T.LongType()),
+    T.StructField("amount", T.DecimalType(18, 4)),
+])
+
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "categories": CATEGORIES,
     "sellers": SELLERS,
@@ -104,7 +115,9 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "sales_funnel": SALES_FUNNEL,
 }
 
-TABLE_SCHEMAS: dict[str, T.StructType] = {**SOURCE_SCHEMAS, "recommendations": RECOMMENDATIONS}
+TABLE_SCHEMAS: dict[str, T.StructType] = {
+    **SOURCE_SCHEMAS, "recommendations": RECOMMENDATIONS, "settlements": SETTLEMENTS,
+}
 
 # Declared keys: primary keys of the sources and of the result, and the
 # result's unique business key.

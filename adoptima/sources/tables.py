@@ -9,6 +9,8 @@ pushes into the Parquet scan (``PushedFilters`` in ``explain``).
 from __future__ import annotations
 
 import datetime as dt
+import re
+from collections.abc import Mapping
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +49,18 @@ def read_seller_slice(
     )
 
 
+def read_query(spark: SparkSession, source_dir: str, query: str, values: Mapping[str, object] | None = None) -> DataFrame:
+    """Run a caller's query over the source tables, which it calls by their names.
+
+    ``values`` are bound to the query's ``:names`` with their types, never
+    spliced into its text. A name without a value is an error.
+    """
+    for name in TABLE_SCHEMAS:
+        if re.search(rf"\b{name}\b", query, re.IGNORECASE):
+            read_table(spark, source_dir, name).createOrReplaceTempView(name)
+    return spark.sql(query, args=dict(values or {}))
+
+
 @dataclass(frozen=True)
 class Sources:
     """The seven source DataFrames of one run."""

@@ -31,7 +31,7 @@ def test_restart_reuses_saved_stages_and_equals_an_uninterrupted_run(spark, work
     run_id = "manual run @ 2026-07-02 10:00"
     folder = f"{root}/{run_folder_name(run_id)}"
     # A run that stopped after the daily metrics: only the first stages are saved.
-    saver = runs.csv_stage_saver(spark, folder)
+    saver = runs.stage_saver(spark, folder)
     partial = pipeline.build_stages(sources, on_stage=saver)
     partial["daily_metrics"].count()
     saved_before = {n: os.path.getmtime(f"{folder}/{n}/_SUCCESS") for n in pipeline.STAGE_NAMES
