@@ -32,7 +32,7 @@ from adoptima.llm.word_table import frequent_from, word_counts
 #: Rounds of training, after each of which the tasks' weights are averaged.
 ROUNDS = 2
 #: Tokens of its own texts that a task trains on in a round.
-TOKENS_PER_TASK = 60_000
+TOKENS_PER_TASK = 150_000
 #: Tokens that are scored together.
 TOKENS_AT_ONCE = 1_000_000
 #: Numbers of words for the network: 0 ends a text, the last one stands for all rare words.
@@ -55,6 +55,14 @@ class WordCounts:
     tokens: int
     distinct: int
 
+    def of_network_words(self) -> np.ndarray:
+        """Counts by the network's numbers: ends, the most frequent words, and all others together."""
+        known = self.common_counts[: RARE - 1]
+        counts = np.zeros(recurrent.VOCABULARY)
+        counts[recurrent.END], counts[1 : len(known) + 1] = self.texts, known
+        counts[RARE] = self.tokens - self.texts - known.sum()
+        return counts
+
     @property
     def log_total(self) -> float:
         """Logarithm of what a word's count plus one is divided by."""
@@ -63,9 +71,8 @@ class WordCounts:
     @property
     def log_rare_total(self) -> float:
         """The same for words that the network does not tell apart."""
-        known = self.common_counts[: RARE - 1]
-        rare_tokens = self.tokens - self.texts - int(known.sum())
-        return log10(rare_tokens + max(self.distinct - len(known) - 1, 0) + 1)
+        known = len(self.common_counts[: RARE - 1])
+        return log10(self.of_network_words()[RARE] + max(self.distinct - known - 1, 0) + 1)
 
 
 def count_words(training: DataFrame) -> WordCounts:
@@ -91,9 +98,12 @@ def _found(words: list[bytes], common: dict[bytes, int]) -> np.ndarray:
     return np.fromiter(map(common.get, words, repeat(-1)), np.int64, len(words))
 
 
-def train_network(training: DataFrame, common: Broadcast) -> Weights:
-    """Average the weights that all tasks reach on their own texts, ``ROUNDS`` times."""
-    weights = recurrent.new_weights()
+def train_network(training: DataFrame, common: Broadcast, counts: np.ndarray) -> Weights:
+    """Average the weights that all tasks reach on their own texts, ``ROUNDS`` times.
+
+    The first ones start at the words' frequencies.
+    """
+    weights = recurrent.new_weights(counts)
     names = list(weights)
     for _ in range(ROUNDS):
         start = weights
@@ -143,7 +153,7 @@ def text_likelihoods(docs: DataFrame, is_training: Column) -> DataFrame:
     training = docs.filter(F.coalesce(is_training, F.lit(False))).select("text")
     counts = count_words(training)
     shared = docs.sparkSession.sparkContext.broadcast(counts.common)
-    weights = train_network(training, shared)
+    weights = train_network(training, shared, counts.of_network_words())
     log_counts = np.log10(counts.common_counts + 1.0)
     end_count = log10(counts.texts + 1)
 

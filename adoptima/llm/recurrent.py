@@ -29,13 +29,19 @@ SEED = 5
 Weights = dict[str, np.ndarray]
 
 
-def new_weights() -> Weights:
+def new_weights(counts: np.ndarray | None = None) -> Weights:
+    """Random weights; with the words' ``counts``, the biases already give their frequencies."""
     rng = np.random.default_rng(SEED)
     shapes = {
         "inputs": (VOCABULARY, 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN), "classes": (HIDDEN, CLASSES),
         "class_bias": (CLASSES,), "words": (CLASSES, HIDDEN, PER_CLASS), "word_bias": (CLASSES, PER_CLASS),
     }
-    return {name: rng.normal(0, 0.1, shape).astype(np.float32) for name, shape in shapes.items()}
+    weights = {name: rng.normal(0, 0.1, shape).astype(np.float32) for name, shape in shapes.items()}
+    if counts is not None:
+        shares = ((counts + 1) / (counts + 1).sum()).reshape(CLASSES, PER_CLASS)
+        weights["class_bias"] = np.log(shares.sum(1)).astype(np.float32)
+        weights["word_bias"] = np.log(shares / shares.sum(1, keepdims=True)).astype(np.float32)
+    return weights
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
