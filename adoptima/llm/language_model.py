@@ -2,9 +2,8 @@
 
 Two models are combined. A gated recurrent network (:mod:`recurrent`) predicts
 the frequent words and that a rare word comes; word counts, smoothed by one,
-say which rare word it is. The counts cover every training document. Every task
-trains the network on texts of its own share, and the weights are averaged, so
-what the network has seen grows with the corpus.
+say which rare word it is. Both learn from every training document: every task
+trains the network on all texts of its own share, and the weights are averaged.
 
 Counts of the frequent words go to every task. The others, most of a large
 vocabulary, are joined by word and added up per document.
@@ -29,10 +28,8 @@ from adoptima.llm.recurrent import Weights
 from adoptima.llm.staging import shuffle_width, staged
 from adoptima.llm.word_table import frequent_from, word_counts
 
-#: Rounds of training, after each of which the tasks' weights are averaged.
+#: Rounds of training, after each of which the tasks' weights are averaged. Each text belongs to one of them.
 ROUNDS = 2
-#: Tokens of its own texts that a task trains on in a round.
-TOKENS_PER_TASK = 150_000
 #: Tokens that are scored together.
 TOKENS_AT_ONCE = 1_000_000
 #: Numbers of words for the network: 0 ends a text, the last one stands for all rare words.
@@ -101,23 +98,27 @@ def _found(words: list[bytes], common: dict[bytes, int]) -> np.ndarray:
 def train_network(training: DataFrame, common: Broadcast, counts: np.ndarray) -> Weights:
     """Average the weights that all tasks reach on their own texts, ``ROUNDS`` times.
 
-    The first ones start at the words' frequencies.
+    The first ones start at the words' frequencies. A hash of the text says in
+    which round it is read, so the rounds together cover every text once.
     """
     weights = recurrent.new_weights(counts)
     names = list(weights)
-    for _ in range(ROUNDS):
+    for turn in range(ROUNDS):
         start = weights
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            texts, tokens = [], 0
-            for batch in batches:
-                for text in batch.column(0):
-                    if tokens >= TOKENS_PER_TASK:
-                        break
-                    texts.append(_network_words(_found(words_of(text.as_py()), common.value))[-TOKENS_PER_TASK:])
-                    tokens += len(texts[-1])
+            tokens = 0
+
+            def numbered() -> Iterator[np.ndarray]:
+                nonlocal tokens
+                for batch in batches:
+                    for text in batch.column(0):
+                        words = _network_words(_found(words_of(text.as_py()), common.value))
+                        tokens += len(words)
+                        yield words
+
+            reached = recurrent.train(start, numbered())
             if tokens:
-                reached = recurrent.train(start, texts)
                 flat = np.concatenate([reached[name].ravel() for name in names]).astype(np.float64)
                 yield pa.record_batch([pa.array([(flat * tokens).tobytes()]), pa.array([tokens])], ["sums", "tokens"])
 
@@ -131,9 +132,10 @@ def train_network(training: DataFrame, common: Broadcast, counts: np.ndarray) ->
 
         kind = "sums binary, tokens long"
         width = min(shuffle_width(training.sparkSession), 16)
-        rows = training.select("text").mapInArrow(run, kind).repartition(width, "tokens").mapInArrow(add_up, kind).collect()
+        own = training.select("text").filter(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn)
+        rows = own.mapInArrow(run, kind).repartition(width, "tokens").mapInArrow(add_up, kind).collect()
         if not rows:
-            break
+            continue
         flat = sum(np.frombuffer(row["sums"], np.float64) for row in rows) / sum(row["tokens"] for row in rows)
         ends = np.cumsum([weights[name].size for name in names])[:-1]
         parts = zip(names, np.split(flat.astype(np.float32), ends))

@@ -12,6 +12,7 @@ likelihood is that of the whole text, however long it is.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,10 @@ VOCABULARY = CLASSES * PER_CLASS
 HIDDEN = 16
 #: Steps of a window: how far errors are carried back in training.
 WINDOW = 32
+#: Words that are laid into lanes together in training.
+TOKENS_AT_ONCE = 1_000_000
+#: With so many steps for each, training takes more lanes: wide steps cost less per word.
+LANE_STEPS, MOST_LANES = 4096, 128
 END = 0
 NO_WORD = -1
 SEED = 5
@@ -160,41 +165,69 @@ def _slopes(w: Weights, inputs: np.ndarray, targets: np.ndarray, window: _Window
         back[rows] += error @ w["words"][c].T
     from_outputs = np.zeros_like(window.states)
     from_outputs[real] = back / count
-    later = np.zeros_like(window.states[0])
-    at_inputs = np.empty((*inputs.shape, 3 * HIDDEN), np.float32)
+    update, reset = window.gates[..., :HIDDEN], window.gates[..., HIDDEN:]
+    to_new = (1 - update) * (1 - window.new**2)
+    to_state = np.concatenate([
+        (window.before - window.new) * update * (1 - update), to_new * window.inner * reset * (1 - reset), to_new * reset
+    ], -1)
+    keep = (inputs != END).astype(np.float32)[..., None]
+    back, later = w["state"].T, np.zeros_like(window.states[0])
+    at_states = from_outputs
     for t in range(len(inputs) - 1, -1, -1):
-        slope = from_outputs[t] + later
-        update, reset = window.gates[t, :, :HIDDEN], window.gates[t, :, HIDDEN:]
-        new, before, inner = window.new[t], window.before[t], window.inner[t]
-        at_new = slope * (1 - update) * (1 - new**2)
-        at_update = slope * (before - new) * update * (1 - update)
-        at_reset = at_new * inner * reset * (1 - reset)
-        at_state = np.concatenate([at_update, at_reset, at_new * reset], 1)
-        at_inputs[t] = np.concatenate([at_update, at_reset, at_new], 1)
-        slopes["state"] += before.T @ at_state
-        later = (slope * update + at_state @ w["state"].T) * (inputs[t] != END)[:, None]
-    np.add.at(slopes["inputs"], inputs.ravel(), at_inputs.reshape(-1, 3 * HIDDEN))
+        at_states[t] += later
+        later = (at_states[t] * update[t] + (np.tile(at_states[t], 3) * to_state[t]) @ back) * keep[t]
+    to_state *= np.tile(at_states, 3)
+    slopes["state"] = window.before.reshape(-1, HIDDEN).T @ to_state.reshape(-1, 3 * HIDDEN)
+    to_state[..., 2 * HIDDEN :] = at_states * to_new
+    order = np.argsort(inputs, axis=None, kind="stable")
+    words, firsts = np.unique(inputs.ravel()[order], return_index=True)
+    slopes["inputs"][words] = np.add.reduceat(to_state.reshape(-1, 3 * HIDDEN)[order], firsts, axis=0)
     return slopes
 
 
-def train(w: Weights, texts: list[np.ndarray], lanes: int = 32, passes: int = 1, rate: float = 4e-3) -> Weights:
-    """Truncated backpropagation through time with Adam; returns new weights."""
+def _windows(texts: Iterable[np.ndarray], lanes: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """Previous and next words, steps by lanes, and whether the lanes begin anew.
+
+    Texts are gathered up to ``TOKENS_AT_ONCE``, laid end to end and cut into
+    lanes of equal length, so every word is predicted once, however many or
+    long the texts are. More text makes more lanes than ``lanes``, up to ``MOST_LANES``.
+    """
+
+    def cut(held: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+        words = np.concatenate(held)
+        width = max(lanes, min(len(words) // LANE_STEPS, MOST_LANES))
+        steps = -(-len(words) // width)
+        after = np.full(steps * width, NO_WORD, np.int32)
+        after[: len(words)] = words
+        before = np.maximum(np.append(np.int32(END), after[:-1]), END)
+        before, after = before.reshape(width, steps).T, after.reshape(width, steps).T
+        for start in range(0, steps, WINDOW):
+            yield before[start : start + WINDOW], after[start : start + WINDOW], start == 0
+
+    held, tokens = [], 0
+    for text in texts:
+        held.append(text)
+        tokens += len(text)
+        if tokens >= TOKENS_AT_ONCE:
+            yield from cut(held)
+            held, tokens = [], 0
+    if tokens:
+        yield from cut(held)
+
+
+def train(w: Weights, texts: Iterable[np.ndarray], lanes: int = 32, rate: float = 4e-3) -> Weights:
+    """Truncated backpropagation through time with Adam over all of ``texts``; returns new weights."""
     w = {name: value.copy() for name, value in w.items()}
-    grid, _ = _lanes(texts, lanes)
-    inputs = np.vstack([np.full((1, lanes), END, np.int32), grid[:-1]]) if len(grid) else grid
     first, second = ({name: np.zeros_like(value) for name, value in w.items()} for _ in range(2))
     step = 0
-    for _ in range(passes):
-        state = np.zeros((lanes, HIDDEN), np.float32)
-        for start in range(0, len(grid), WINDOW):
-            seen = np.maximum(inputs[start : start + WINDOW], END)
-            window = _advance(w, seen, state)
-            state = window.states[-1]
-            step += 1
-            for name, slope in _slopes(w, seen, grid[start : start + WINDOW], window).items():
-                slope = np.clip(slope, -1, 1)
-                first[name] = 0.9 * first[name] + 0.1 * slope
-                second[name] = 0.99 * second[name] + 0.01 * slope**2
-                size = np.sqrt(second[name] / (1 - 0.99**step)) + 1e-6
-                w[name] = w[name] - rate * first[name] / (1 - 0.9**step) / size
+    for before, after, anew in _windows(texts, lanes):
+        window = _advance(w, before, np.zeros((before.shape[1], HIDDEN), np.float32) if anew else state)
+        state = window.states[-1]
+        step += 1
+        for name, slope in _slopes(w, before, after, window).items():
+            slope = np.clip(slope, -1, 1)
+            first[name] = 0.9 * first[name] + 0.1 * slope
+            second[name] = 0.99 * second[name] + 0.01 * slope**2
+            size = np.sqrt(second[name] / (1 - 0.99**step)) + 1e-6
+            w[name] = w[name] - rate * first[name] / (1 - 0.9**step) / size
     return w

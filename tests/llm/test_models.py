@@ -61,6 +61,22 @@ def test_likelihoods_without_training_texts(spark):
     assert sorted((row["n_tokens"], row["n_known"], row["train_tokens"]) for row in rows) == [(1, 0, 0), (3, 0, 0)]
 
 
+def test_likelihoods_learn_from_texts_behind_many_others(spark):
+    texts = [*("a b " * (2000 + i) for i in range(80)), *("c d e f " * (1000 + i) for i in range(40)), "c d e f " * 50]
+    rows = text_likelihoods(documents(spark, texts).coalesce(1), F.col("doc_id") < 120).collect()
+    last = next(row for row in rows if row["doc_id"] == 120)
+    assert last["score"] > last["base_score"] / 4
+
+
+def test_training_reads_every_word_once(monkeypatch):
+    monkeypatch.setattr(recurrent, "TOKENS_AT_ONCE", 100)
+    texts = [np.append(np.arange(1, n), 0).astype(np.int32) for n in (3, 400, 1, 70, 9)]
+    pairs = []
+    for before, after, _ in recurrent._windows(texts, 4):
+        pairs += [pair for pair in zip(before.ravel().tolist(), after.ravel().tolist()) if pair[1] != recurrent.NO_WORD]
+    assert sorted(pairs) == sorted(pair for text in texts for pair in zip([0, *text[:-1].tolist()], text.tolist()))
+
+
 def test_recurrent_gradient_equals_differences():
     rng = np.random.default_rng(0)
     weights = {name: value.astype(float) * 3 for name, value in recurrent.new_weights().items()}
