@@ -5,6 +5,7 @@ best-fit, longest first: each goes to the sequence with the least room that
 still holds it, unless that sequence already has text of the same source or of
 the same group of copies; then the next tightest one is tried. A sequence
 remembers its sources and groups as bitmaps, so the test is two bit operations.
+Groups hold near copies too: they are found over all documents beforehand.
 
 Pieces are dealt at random into lots of a few thousand, each packed by one
 task. A lot that size loses next to nothing against packing all at once, and
@@ -23,7 +24,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adoptima.llm.staging import shuffle_width
+from adoptima.llm.components import connected_components
+from adoptima.llm.near_duplicates import fingerprint, fingerprint_links
+from adoptima.llm.staging import shuffle_width, staged
 
 #: Words of a full sequence.
 CAPACITY = 2048
@@ -33,7 +36,7 @@ LOT_PIECES = 4096
 BITMAP_BITS = 1 << 12
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-PIECE_SCHEMA = "doc_id long, piece int, start int, end int, n_words int, source_bit int, copy_bit int, lot long, text string"
+PIECE_SCHEMA = "doc_id long, piece int, start int, end int, n_words int, source_bit int, text_hash long, lot long, text string"
 PACKED_SCHEMA = "sequence_id long, position int, doc_id long, piece int, start int, end int, n_words int, text string"
 
 
@@ -86,6 +89,45 @@ def best_fit(lengths: list[int], sources: list[int], copies: list[int], capacity
     return placed
 
 
+def _text_hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode()) >> 1
+
+
+def _place(doc_id: int | None, piece: int, text_hash: int) -> int:
+    """A random number of a piece, which says in which lot it is."""
+    return xxhash.xxh64_intdigest(f"{doc_id}:{piece}:{text_hash}") >> 1
+
+
+def _marks(docs: DataFrame, capacity: int) -> DataFrame:
+    """``place``, ``text_hash`` and the text's ``fingerprint`` for every piece."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
+                text_hash, mark = _text_hash(text or ""), fingerprint(text)
+                n_words = len((text or "").encode().split())
+                rows += [
+                    (_place(doc_id, piece, text_hash), text_hash, mark)
+                    for piece in range(max(1, -(-n_words // capacity)))
+                ]
+            columns = list(zip(*rows)) or [(), (), ()]
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["place", "text_hash", "fingerprint"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "place long, text_hash long, fingerprint long"
+    )
+
+
+def _copy_bits(marks: DataFrame, lots: int) -> DataFrame:
+    """For every piece its ``lot``, ``text_hash`` and ``copy_bit``, which near copies share."""
+    groups = connected_components(fingerprint_links(marks.select("fingerprint").distinct()))
+    group = F.xxhash64(F.coalesce("component", "fingerprint"))
+    return marks.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+        (F.col("place") % lots).alias("lot"), "text_hash", F.pmod(group, F.lit(BITMAP_BITS)).alias("copy_bit")
+    )
+
+
 def _pieces(docs: DataFrame, capacity: int, lots: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,12 +135,10 @@ def _pieces(docs: DataFrame, capacity: int, lots: int) -> DataFrame:
             for doc_id, text, source in zip(*(column.to_pylist() for column in batch.columns)):
                 text = text or ""
                 source_bit = xxhash.xxh32_intdigest(source or "") % BITMAP_BITS
-                copy = xxhash.xxh64_intdigest(b" ".join(text.encode().lower().split()))
+                text_hash = _text_hash(text)
                 for piece, (start, end, n_words) in enumerate(cut_text(text, capacity)):
-                    lot = xxhash.xxh64_intdigest(f"{doc_id}:{piece}:{copy}") % lots
-                    rows.append((
-                        doc_id, piece, start, end, n_words, source_bit, copy % BITMAP_BITS, lot, text[start:end]
-                    ))
+                    lot = _place(doc_id, piece, text_hash) % lots
+                    rows.append((doc_id, piece, start, end, n_words, source_bit, text_hash, lot, text[start:end]))
                     if len(rows) == 2000:
                         yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
                         rows = []
@@ -107,7 +147,7 @@ def _pieces(docs: DataFrame, capacity: int, lots: int) -> DataFrame:
 
     schema = pa.schema({
         "doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int32(), "end": pa.int32(), "n_words": pa.int32(),
-        "source_bit": pa.int32(), "copy_bit": pa.int32(), "lot": pa.int64(), "text": pa.string(),
+        "source_bit": pa.int32(), "text_hash": pa.int64(), "lot": pa.int64(), "text": pa.string(),
     })
     return docs.select(F.col("doc_id").cast("long"), "text", "source").mapInArrow(run, PIECE_SCHEMA)
 
@@ -118,22 +158,24 @@ def packed_sequences(docs: DataFrame, capacity: int = CAPACITY, lot_pieces: int
     Returns one row per piece: ``sequence_id``, ``position`` in the sequence,
     ``doc_id``, ``piece`` (from 0), ``start`` and ``end`` in the document (code
     points, end exclusive), ``n_words`` and the piece's ``text``. No sequence has
-    two pieces of one source or of one group of copies (texts with the same
-    words). A null text counts as empty and is a piece of no words; rows
+    two pieces of one source or of one group of near copies (texts that
+    :mod:`near_duplicates` links). A null text counts as empty and is a piece of no words; rows
     without a source share one; null and repeated ids pass through. Other
     columns are not read.
     """
+    marks = staged(_marks(docs, capacity), "pieces")
     lots = docs.count() // lot_pieces + 1
 
-    def pack(lot: pd.DataFrame) -> pd.DataFrame:
+    def pack(lot: pd.DataFrame, copies: pd.DataFrame) -> pd.DataFrame:
         lot = lot.sort_values(["doc_id", "piece"], ignore_index=True)
-        placed = best_fit(
-            lot["n_words"].tolist(), lot["source_bit"].tolist(), lot["copy_bit"].tolist(), capacity
-        )
+        bits = dict(zip(copies["text_hash"].tolist(), copies["copy_bit"].tolist()))
+        copy_bits = [bits[text_hash] for text_hash in lot["text_hash"].tolist()]
+        placed = best_fit(lot["n_words"].tolist(), lot["source_bit"].tolist(), copy_bits, capacity)
         lot["sequence_id"] = [int(lot["lot"].iat[0]) * (1 << 24) + chosen for chosen, _ in placed]
         lot["position"] = [position for _, position in placed]
         return lot[["sequence_id", "position", "doc_id", "piece", "start", "end", "n_words", "text"]]
 
-    width = shuffle_width(docs.sparkSession)
-    pieces = _pieces(docs, capacity, lots)
-    return pieces.repartition(min(lots, max(width, lots // 4 + 1)), "lot").groupBy("lot").applyInPandas(pack, PACKED_SCHEMA)
+    tasks = min(lots, max(shuffle_width(docs.sparkSession), lots // 4 + 1))
+    pieces = _pieces(docs, capacity, lots).repartition(tasks, "lot").groupBy("lot")
+    copies = _copy_bits(marks, lots).repartition(tasks, "lot").groupBy("lot")
+    return pieces.cogroup(copies).applyInPandas(pack, PACKED_SCHEMA)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from adoptima.llm.neighbours import chi_square_quantile, nearest_neighbours
+from adoptima.llm.near_duplicates import fingerprint
 from adoptima.llm.packing import best_fit, packed_sequences
 from adoptima.llm.preferences import conversation_turns, preference_examples
 from adoptima.llm.word_pieces import decode_documents, encode_documents
@@ -41,6 +42,17 @@ def test_packing_keeps_whole_texts_and_conflicts_apart(spark):
         assert len({row["doc_id"] % 3 for row in pieces}) == len(pieces)
 
 
+def test_packing_keeps_near_copies_apart(spark):
+    words = prose(1, 600).split()
+    texts = [" ".join([*words[:300], f"changed{i}", *words[301:]]) for i in range(12)]
+    rows = [(i, text, f"source {i}") for i, text in enumerate(texts)]
+    packed = packed_sequences(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    marks = np.array([fingerprint(text) for text in texts]).view(np.uint64)
+    near = [(i, j) for i in range(12) for j in range(i) if np.bitwise_count(marks[i] ^ marks[j]) <= 3]
+    sequence = {row["doc_id"]: row["sequence_id"] for row in packed}
+    assert near and all(sequence[i] != sequence[j] for i, j in near)
+
+
 def test_best_fit_takes_the_tightest_bin_without_conflict():
     # Bins after the first three pieces have 3, 4 and 5 words left; the last piece fits all.
     placed = best_fit([7, 6, 5, 3], [0, 1, 2, 0], [0, 1, 2, 3], 10)
