@@ -164,7 +164,7 @@ def packed_sequences(docs: DataFrame, capacity: int = CAPACITY, lot_pieces: int
     columns are not read.
     """
     marks = staged(_marks(docs, capacity), "pieces")
-    lots = docs.count() // lot_pieces + 1
+    lots = marks.count() // lot_pieces + 1
 
     def pack(lot: pd.DataFrame, copies: pd.DataFrame) -> pd.DataFrame:
         lot = lot.sort_values(["doc_id", "piece"], ignore_index=True)

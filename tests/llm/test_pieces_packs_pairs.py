@@ -53,6 +53,11 @@ def test_packing_keeps_near_copies_apart(spark):
     assert near and all(sequence[i] != sequence[j] for i, j in near)
 
 
+def test_a_long_text_is_dealt_into_several_lots(spark):
+    rows = packed_sequences(documents(spark, [prose(1, 1000)]), capacity=10, lot_pieces=20).collect()
+    assert len(rows) == 100 and len({row["sequence_id"] >> 24 for row in rows}) > 1
+
+
 def test_best_fit_takes_the_tightest_bin_without_conflict():
     # Bins after the first three pieces have 3, 4 and 5 words left; the last piece fits all.
     placed = best_fit([7, 6, 5, 3], [0, 1, 2, 0], [0, 1, 2, 3], 10)
