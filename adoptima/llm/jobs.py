@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adoptima.llm import (
-    language_model, licenses, near_duplicates, neighbours, packing, quality_model, quality_rules, secrets,
-    word_pieces,
+    language_model, licenses, near_duplicates, neighbours, packing, quality_model, quality_rules, ranked_search,
+    secrets, toxicity, word_pieces,
 )
 from adoptima.sources.tables import table_path
 
@@ -94,3 +94,18 @@ def text_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
 
     scored = language_model.text_likelihoods(docs, ~held_out(F.col("doc_id")))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), *scored.columns[1:])
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learned toxicity of every document."""
+    docs = _table(spark, source_dir, "documents")
+    model = toxicity.fit_toxicity_model(docs, _table(spark, source_dir, "labels"))
+    return toxicity.toxicity_scores(docs, model).select(
+        "doc_id", toxicity.is_held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.ranked_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
