@@ -20,6 +20,7 @@ from adoptima.operators.topn import top1
 from adoptima.params import DEFAULT_PARAMS
 from adoptima.plans import (
     backfill,
+    budget,
     extract,
     features,
     forecast,
@@ -352,6 +353,16 @@ def optimal_pressure_real_redemption(spark: SparkSession, source_dir: str) -> Da
     )
 
 
+def allocate_ad_budget(spark: SparkSession, source_dir: str, share: float = budget.SHARE) -> DataFrame:
+    """Each seller's budget, a share of what the best pressures cost, spread where it earns most."""
+    return budget.allocate_budget(_latest(spark, source_dir), share)
+
+
+def optimal_price_and_pressure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most profitable price and ad pressure per SKU, chosen together (nothing written)."""
+    return variants.best_price_and_pressure(_latest(spark, source_dir))
+
+
 def refine_optimal_pressure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Coarse-to-fine best pressure: step-10 grid, then every integer near its winner."""
     return _result_columns(variants.refine_best(_latest(spark, source_dir)))

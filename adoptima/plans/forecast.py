@@ -223,10 +223,13 @@ def profit_formula(
 
 def profit_at(p: Column, params: ForecastParams = DEFAULT_PARAMS) -> Column:
     """Expected profit of a prepared feature row at pressure ``p``, as one expression."""
-    position = position_formula(p, params)
-    impressions = impressions_formula(p, position, params)
-    orders = orders_formula(impressions, cr1_formula(p, params), cr2_formula(p, params))
-    return profit_formula(p, orders, params)
+    return profit_formula(p, orders_at(p, params), params)
+
+
+def orders_at(p: Column, params: ForecastParams = DEFAULT_PARAMS) -> Column:
+    """Expected orders of a prepared feature row at pressure ``p``."""
+    impressions = impressions_formula(p, position_formula(p, params), params)
+    return orders_formula(impressions, cr1_formula(p, params), cr2_formula(p, params))
 
 
 def add_profit(

@@ -3,6 +3,7 @@
 * a custom candidate list instead of 0..100;
 * a coarse-to-fine search (step 10, then every integer near the winner);
 * named parameter sets compared side by side;
+* a price chosen together with the pressure;
 * the profit gain of moving today's pressure to the recommended one;
 * a backtest of each day's forecast at the pressure actually used;
 * supplied models replacing formulas.
@@ -129,6 +130,45 @@ def profit_uplift(latest: DataFrame, params: ForecastParams = DEFAULT_PARAMS,
     )
 
 
+PRICE_CHANGES = tuple(range(-40, 41, 5))
+
+
+def best_price_and_pressure(
+    latest: DataFrame, changes: Iterable[int] = PRICE_CHANGES, params: ForecastParams = DEFAULT_PARAMS,
+    grid: Iterable[int] = range(101),
+) -> DataFrame:
+    """The most profitable price change (in percent) and pressure per SKU, chosen together.
+
+    A price of ``f`` times today's turns ``f ** elasticity`` times as many
+    impressions into orders, at most all of them. A product without an
+    elasticity keeps its price. Equal profits go to the smallest change, then
+    the lower price, then the lower pressure. One aggregate per SKU compares all
+    combinations, so a task keeps one row of them at a time.
+    """
+    elasticity = F.col("price_elasticity_conversion_views_to_order")
+    allowed = F.when(elasticity.isNull(), F.array(F.lit(0))).otherwise(F.array(*[F.lit(c) for c in changes]))
+    tried = forecast.add_forecasts(forecast.expand_scenarios(latest, grid), params).withColumn("change", F.explode(allowed))
+    factor = F.lit(1.0) + F.col("change") / 100
+    orders = F.least("expected_impressions", F.col("expected_orders") * F.coalesce(F.pow(factor, elasticity), F.lit(1.0)))
+    revenue = F.col("orders") * F.col(forecast.IN_PRICE) * factor * F.col(forecast.IN_REDEMPTION)
+    costs = F.col("orders") * (F.col(forecast.IN_COST) + F.col(forecast.IN_FIXED))
+    priced = tried.withColumn("orders", orders).withColumn("profit", revenue - revenue * F.col(P) / 100 - costs)
+    choice = F.struct(
+        "profit", (-F.abs("change")).alias("near"), (-F.col("change")).alias("lower"), (-F.col(P)).alias("below"), "orders",
+        F.struct("offer_id", "product_price").alias("row"),
+    )
+    best = priced.groupBy("customer_key", "sku", "stats_date").agg(
+        F.max(choice).alias("best"), F.max(F.when(F.col("change") == 0, F.col("profit"))).alias("profit_at_current_price")
+    )
+    change, price = -F.col("best.lower"), F.col("best.row.product_price")
+    return best.select(
+        "customer_key", "sku", "stats_date", "best.row.offer_id", price.alias("current_price"),
+        (price * (F.lit(1.0) + change / 100)).alias("optimal_price"), change.cast("int").alias("price_change"),
+        (-F.col("best.below")).cast("int").alias("optimal_pressure"), F.col("best.orders").alias("expected_orders"),
+        F.col("best.profit").alias("expected_profit"), "profit_at_current_price",
+    )
+
+
 def backtest(history: DataFrame, params: ForecastParams = DEFAULT_PARAMS) -> DataFrame:
     """Each day's forecast at the pressure actually used, next to what was observed."""
     evaluated = forecast.add_forecasts(
