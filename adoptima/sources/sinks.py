@@ -73,20 +73,20 @@ def read_csv_checkpoint(spark: SparkSession, path: str, schema: T.StructType) ->
     )
 
 
-def _on_file_system(spark: SparkSession, path: str):
+def on_file_system(spark: SparkSession, path: str):
     """The (Hadoop-compatible) file system that holds ``path``, and the path on it."""
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    files, found = _on_file_system(spark, path)
+    files, found = on_file_system(spark, path)
     return bool(files.exists(found))
 
 
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling step has just written and no longer needs."""
-    files, found = _on_file_system(spark, path)
+    files, found = on_file_system(spark, path)
     files.delete(found, True)
 
 

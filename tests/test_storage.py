@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from adoptima.plans import storage
-from adoptima.sources import sinks
+from adoptima.sources import sinks, versions
 from adoptima.sources.schemas import RECOMMENDATIONS
 
 STORED_TS = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -142,3 +142,50 @@ def test_partitioned_export_replaces_contents(spark, workdir, table):
     sinks.export_partitioned(stored, path, "stats_date")
     back = spark.read.schema(stored.schema).parquet(path).select(*stored.columns)
     assert sorted(back.collect()) == sorted(stored.collect())
+
+
+def values(df):
+    return {(r["stats_date"].isoformat(), r["sku"]): r["optimal_pressure"] for r in df.collect()}
+
+
+def test_overlapping_upserts_lose_nothing(spark, workdir, table):
+    def prepared(rows):
+        batch = storage.prepare_for_storage(spark.createDataFrame(rows, BATCH_SCHEMA))
+        return storage.prepare_upsert(spark, table, batch, f"{workdir}/tables/{table}", RUN_TS)
+
+    first = prepared([batch_row("2026-01-01", 1, "A", 21), batch_row("2026-01-01", 3, "A", 22)])
+    second = prepared([batch_row("2026-01-01", 2, "B", 31), batch_row("2026-01-01", 4, "B", 32), batch_row("2026-01-05", 4, "B", 33)])
+    assert set(values(spark.table(table)).values()) == {Decimal(10)}
+    first.publish()
+    out = second.publish()
+    assert values(out) == {
+        ("2026-01-01", 1): 21, ("2026-01-01", 2): 31, ("2026-01-01", 3): 22, ("2026-01-01", 4): 32, ("2026-01-05", 4): 33,
+    }
+    ids = [r["id"] for r in out.collect()]
+    assert len(set(ids)) == 5 and {7, 9} < set(ids)
+
+
+def test_upsert_leaves_files_of_other_days(spark, workdir, table):
+    upsert(spark, workdir, table, [batch_row("2026-02-01", 1, "A", 1)])
+    before = {f for f in spark.table(table).inputFiles() if "2026-01-01" in f}
+    upsert(spark, workdir, table, [batch_row("2026-02-01", 2, "A", 2)])
+    after = set(spark.table(table).inputFiles())
+    assert before and before < after and len(values(spark.table(table))) == 4
+
+
+def test_versions_stay_readable_until_they_expire(spark, workdir):
+    name = f"recs_{uuid.uuid4().hex[:8]}"
+    storage.create_result_table(spark, name, f"{workdir}/tables/{name}/seed")
+    days = [dt.datetime(2026, month, 1, tzinfo=dt.timezone.utc) for month in (1, 2, 3, 4)]
+    for i, day_written in enumerate(days, 1):
+        rows = [batch_row("2026-01-01", 1, "A", i), batch_row(f"2026-01-0{i + 1}", i, "A", i)]
+        storage.upsert(spark, name, storage.prepare_for_storage(spark.createDataFrame(rows, BATCH_SCHEMA)), f"{workdir}/staged", day_written)
+    made = versions.history(spark, name)[1:]
+    assert [(v.number, v.time) for v in made] == list(enumerate(days, 1))
+    for _ in range(2):  # the second time changes nothing
+        # The second version was replaced 31 days before, the first one 59 days.
+        assert versions.remove_expired(spark, name, dt.timedelta(days=40), dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)) == []
+        assert [versions.is_removed(spark, name, v) for v in made] == [True, False, False, False]
+        assert [values(versions.read(spark, name, v))["2026-01-01", 1] for v in made[1:]] == [2, 3, 4]
+        assert len(values(spark.table(name))) == 5
+    assert values(versions.read(spark, name, made[0])) == {("2026-01-02", 1): 1}  # that day is still in use
