@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from adoptima.operators.topn import top1
 from adoptima.params import DEFAULT_PARAMS
 from adoptima.plans import (
+    audit,
     backfill,
     budget,
     extract,
@@ -34,7 +36,7 @@ from adoptima.plans import (
     variants,
 )
 from adoptima.session import fresh_path, workspace_dir
-from adoptima.sources import sinks, tables
+from adoptima.sources import sinks, tables, versions
 from adoptima.sources.sinks import (
     read_csv_checkpoint,
     run_folder_name,
@@ -209,9 +211,61 @@ def replay_runs(
     return spark.table(table)
 
 
-def resume_after_stop(spark: SparkSession, source_dir: str, run_id: str = MANUAL_RUN_ID) -> DataFrame:
-    """Whole job saving every stage under the run folder, reusing stages saved earlier."""
-    table = runs.result_table(spark, source_dir)
+#: How long past states of a result table stay readable, and when the example cleans up.
+RETENTION = dt.timedelta(days=60)
+CLEANED_AT = dt.datetime(2026, 7, 2, tzinfo=dt.timezone.utc)
+
+
+def result_table_versions(
+    spark: SparkSession, source_dir: str, result_table: str | None = None, keep: dt.timedelta = RETENTION,
+    now: dt.datetime = CLEANED_AT,
+) -> DataFrame:
+    """Every version that monthly runs made of a result table, after removing those replaced long ago."""
+    table = result_table or f"versioned_{uuid.uuid4().hex[:12]}"
+    replay_runs(spark, source_dir, table)
+    versions.remove_expired(spark, table, keep, now)
+    return storage.version_report(spark, table)
+
+
+def concurrent_seller_runs(
+    spark: SparkSession, source_dir: str, result_table: str | None = None, seller: str = HOT_SELLER
+) -> DataFrame:
+    """The result table after one seller's run and a run for all others that overlap in time."""
+    table = runs.result_table(spark, source_dir, result_table)
+    sources = load_sources(spark, source_dir)
+    runs.run_together(spark, [sources.for_seller(seller), sources.without_seller(seller)], table)
+    return spark.table(table)
+
+
+def seller_result_key(spark: SparkSession, source_dir: str, result_table: str | None = None) -> DataFrame:
+    """A result table in which sellers who offer the same SKU each keep their own recommendations."""
+    table = result_table or f"by_seller_{uuid.uuid4().hex[:12]}"
+    sources = load_sources(spark, source_dir)
+    if not spark.catalog.tableExists(table):
+        stored = read_table(spark, source_dir, "recommendations")
+        storage.create_result_table(
+            spark, table, fresh_path(spark, "tables", table), storage.with_sellers(stored, sources.products, sources.sales_funnel),
+            storage.SELLER_RECOMMENDATIONS, storage.SELLER_KEY,
+        )
+    both = sources.sales_funnel.unionByName(read_table(spark, source_dir, "shared_sales"))
+    runs.run_recommendations(spark, replace(sources, sales_funnel=both), table, count_stages=False)
+    return spark.table(table)
+
+
+def audit_stored_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored recommendations next to what the data loaded by then gives (nothing written)."""
+    return audit.audit_recommendations(load_sources(spark, source_dir), read_table(spark, source_dir, "recommendations"))
+
+
+def resume_after_stop(
+    spark: SparkSession, source_dir: str, run_id: str = MANUAL_RUN_ID, result_table: str | None = None
+) -> DataFrame:
+    """Whole job saving every stage under the run folder, reusing stages saved earlier.
+
+    A restarted run stores its result in the same table as the stopped one.
+    """
+    run_tag = hashlib.sha1(run_id.encode()).hexdigest()[:12]
+    table = runs.result_table(spark, source_dir, result_table or f"run_{run_tag}_{_source_tag(source_dir)}")
     result = runs.run_recommendations(
         spark, load_sources(spark, source_dir), table, run_id=run_id,
         runs_root=f"{workspace_dir(spark)}/runs/{_source_tag(source_dir)}",
@@ -219,12 +273,12 @@ def resume_after_stop(spark: SparkSession, source_dir: str, run_id: str = MANUAL
     return _result_columns(result.best)
 
 
-def backfill_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Best pressure for every past SKU-day, upserted into a seeded result table."""
+def backfill_recommendations(spark: SparkSession, source_dir: str, result_table: str | None = None) -> DataFrame:
+    """Best pressure for every past SKU-day, upserted into ``result_table``."""
     stages = pipeline.build_stages(load_sources(spark, source_dir))
     best = _result_columns(backfill.backfill_best(stages["history_features"]))
     staged = stage_table(best, fresh_path(spark, "staging", "backfill"))
-    table = runs.result_table(spark, source_dir)
+    table = runs.result_table(spark, source_dir, result_table)
     storage.upsert(
         spark, table, storage.prepare_for_storage(staged),
         f"{workspace_dir(spark)}/tables/{table}",
@@ -232,9 +286,9 @@ def backfill_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     return staged
 
 
-def upsert_results(spark: SparkSession, source_dir: str) -> DataFrame:
+def upsert_results(spark: SparkSession, source_dir: str, result_table: str | None = None) -> DataFrame:
     """The stored result table after upserting every seller's recommendations."""
-    table = runs.result_table(spark, source_dir)
+    table = runs.result_table(spark, source_dir, result_table)
     result = runs.run_recommendations(spark, load_sources(spark, source_dir), table, count_stages=False)
     return result.table
 
@@ -561,6 +615,22 @@ def learned_optimal_pressure(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+MODEL_DATES = tuple(dt.date(2026, month, 1) for month in range(3, 7))
+
+
+def stored_model_backtest(
+    spark: SparkSession, source_dir: str, model_table: str | None = None, dates: tuple[dt.date, ...] = MODEL_DATES
+) -> DataFrame:
+    """Coefficients learned monthly and kept in ``model_table``, tested on later days against the fixed ones."""
+    table = model_table or f"coefficients_{uuid.uuid4().hex[:12]}"
+    # Read by two fits and the test, computed once.
+    history = stage_table(
+        _history(spark, source_dir).drop(*features.SALES_ROW_COLUMNS), fresh_path(spark, "staging", "history")
+    )
+    learning.store_models(history, table, dates)
+    return learning.model_backtest(history, spark.table(table), {*dates, *learning.stored_dates(spark, table)})
+
+
 def fit_impressions_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train the impressions model; report its coefficients and held-out error."""
     _, report = learning.fit_impressions(_history(spark, source_dir))

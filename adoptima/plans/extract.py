@@ -84,13 +84,9 @@ def extract_prices(prices: DataFrame, params: ForecastParams = DEFAULT_PARAMS) -
     )
 
 
-def extract_unit_cost(costs: DataFrame) -> DataFrame:
-    """First recorded unit cost per seller article (text ``sku``), mapped to its SKU.
-
-    Ranking happens on the stored article before any renaming, so the text
-    ``sku`` is the key, compared exactly (case and spaces matter).
-    """
-    first = top1(
+def first_costs(costs: DataFrame) -> DataFrame:
+    """The earliest recorded cost row per seller and article, compared exactly (case and spaces matter)."""
+    return top1(
         costs,
         ["customer_key", "sku"],
         [
@@ -99,7 +95,14 @@ def extract_unit_cost(costs: DataFrame) -> DataFrame:
             F.col("marketplace_product_id").asc(),
         ],
     )
-    return first.select(
+
+
+def extract_unit_cost(costs: DataFrame) -> DataFrame:
+    """First recorded unit cost per seller article (text ``sku``), mapped to its SKU.
+
+    Ranking happens on the stored article before any renaming.
+    """
+    return first_costs(costs).select(
         "customer_key",
         F.col("marketplace_product_id").alias("sku"),
         F.col("sku").alias("offer_id"),

@@ -4,6 +4,7 @@
   day-over-day change in position on the change in pressure.
 * Cart conversion response per category: ordinary least squares of CR1 on
   today's pressure (``regr_slope`` / ``regr_intercept``).
+* Both slopes learned month by month and kept in a table, to be used and tested later.
 * An impressions model (Spark ML linear regression on log impressions) that
   plugs into the forecast as a row-wise model.
 
@@ -15,17 +16,18 @@ per-product rows may be broadcast.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adoptima.params import DEFAULT_PARAMS, DEFAULT_PRESSURE_GRID, ForecastParams
 from adoptima.plans import forecast
 from adoptima.session import fresh_path
-from adoptima.sources.sinks import stage_table
+from adoptima.sources.sinks import stage_table, write_table
 
 CATEGORY_NAMES = ["category_1_name", "category_2_name", "type_name"]
 
@@ -52,24 +54,21 @@ def position_pairs(history: DataFrame) -> DataFrame:
     )
 
 
-def fit_position_response(history: DataFrame) -> DataFrame:
-    """Per category: pairs and slope = -sum(dx dy) / sum(dx^2) (null when sum(dx^2) = 0)."""
-    pairs = position_pairs(history)
-    grouped = pairs.groupBy(*CATEGORY_NAMES).agg(
+def _position_slopes(pairs: DataFrame, by: list[str]) -> DataFrame:
+    grouped = pairs.groupBy(*by).agg(
         F.count(F.lit(1)).alias("pairs"),
         F.sum(F.col("dx") * F.col("dy")).alias("__sxy"),
         F.sum(F.col("dx") * F.col("dx")).alias("__sxx"),
     )
     slope = F.when(F.col("__sxx") != 0, -F.col("__sxy") / F.col("__sxx"))
-    return grouped.select(*CATEGORY_NAMES, "pairs", slope.alias("slope"))
+    return grouped.select(*by, "pairs", slope.alias("slope"))
 
 
-def fit_conversion_response(history: DataFrame) -> DataFrame:
-    """Per category: rows and the least-squares line of CR1 on today's pressure."""
+def _conversion_lines(history: DataFrame, by: list[str]) -> DataFrame:
     rows = history.filter(F.col("cr1").isNotNull()).withColumn(
         "__x", F.col("advertising_pressure_today").cast("double")
     )
-    grouped = rows.groupBy(*CATEGORY_NAMES).agg(
+    grouped = rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"),
         F.var_pop("__x").alias("__var"),
         F.regr_slope("cr1", "__x").alias("__slope"),
@@ -77,20 +76,89 @@ def fit_conversion_response(history: DataFrame) -> DataFrame:
     )
     has_spread = F.col("__var") > 0
     return grouped.select(
-        *CATEGORY_NAMES, "rows",
+        *by, "rows",
         F.when(has_spread, F.col("__slope")).alias("slope"),
         F.when(has_spread, F.col("__intercept")).alias("intercept"),
     )
 
 
-def _match_category(rows: DataFrame, fitted: DataFrame, value: str, alias: str) -> DataFrame:
-    fit = fitted.select(*[F.col(c).alias(f"__fit_{c}") for c in CATEGORY_NAMES], F.col(value).alias(alias))
-    condition = None
-    for c in CATEGORY_NAMES:
-        term = rows[c].eqNullSafe(fit[f"__fit_{c}"])
-        condition = term if condition is None else condition & term
+def fit_position_response(history: DataFrame) -> DataFrame:
+    """Per category: pairs and slope = -sum(dx dy) / sum(dx^2) (null when sum(dx^2) = 0)."""
+    return _position_slopes(position_pairs(history), CATEGORY_NAMES)
+
+
+def fit_conversion_response(history: DataFrame) -> DataFrame:
+    """Per category: rows and the least-squares line of CR1 on today's pressure."""
+    return _conversion_lines(history, CATEGORY_NAMES)
+
+
+# ---------------------------------------------------------------------------
+# Coefficients kept in a table
+# ---------------------------------------------------------------------------
+
+MODEL_KEY = ["model_date", *CATEGORY_NAMES]
+
+
+def fit_by_date(history: DataFrame, dates: Iterable[dt.date]) -> DataFrame:
+    """Both slopes per category for each of ``dates``, learned only from the rows before it, in one pass."""
+    every = F.array(*[F.lit(date) for date in dates])
+
+    def before(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("model_date", F.explode(F.filter(every, lambda date: date > F.col("stats_date"))))
+
+    position = _position_slopes(before(position_pairs(history)), MODEL_KEY).withColumnRenamed("slope", "position_slope")
+    conversion = _conversion_lines(before(history), MODEL_KEY).withColumnRenamed("slope", "cr1_slope")
+    both = position.unionByName(conversion, allowMissingColumns=True)
+    return both.groupBy(*MODEL_KEY).agg(F.max("position_slope").alias("position_slope"), F.max("cr1_slope").alias("cr1_slope"))
+
+
+def store_models(history: DataFrame, table: str, dates: Iterable[dt.date]) -> None:
+    """Learn and keep the coefficients of ``dates`` in ``table``; a set that is there stays as it is."""
+    spark = history.sparkSession
+    known = set(stored_dates(spark, table)) if spark.catalog.tableExists(table) else None
+    missing = [date for date in dates if date not in (known or ())]
+    if missing:
+        write_table(fit_by_date(history, missing), table, "append", None if known is not None else fresh_path(spark, "models", table))
+
+
+def stored_dates(spark: SparkSession, table: str) -> list[dt.date]:
+    return [row[0] for row in spark.table(table).select("model_date").distinct().collect()]
+
+
+def model_backtest(
+    history: DataFrame, models: DataFrame, dates: Iterable[dt.date], params: ForecastParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """Errors of the fixed and the stored coefficients on every row from the first of ``dates`` on.
+
+    A row is forecast with the newest set not dated after it. A category that
+    the set lacks, or a null slope, takes the fixed value.
+    """
+    dates = sorted(dates)
+    newest = F.array_max(F.filter(F.array(*[F.lit(date) for date in dates]), lambda date: date <= F.col("stats_date")))
+    pressure = F.col("advertising_pressure_today").cast("double")
+    rows = history.filter(F.col("stats_date") >= dates[0]).withColumns({"model_date": newest, forecast.PRESSURE: pressure})
+    slopes = {"position_slope": params.position_slope, "cr1_slope": params.cr1_slope}
+    matched = forecast.prepare_inputs(_match(rows, models, {name: name for name in slopes}, MODEL_KEY))
+    learned = {name: F.coalesce(F.col(name), F.lit(fixed)) for name, fixed in slopes.items()}
+    p = F.col(forecast.PRESSURE)
+    position, cr1 = F.col("search_and_catalog_position"), F.col("cr1")
+    return matched.groupBy(*MODEL_KEY).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(F.abs(forecast.position_formula(p, params) - position)).alias("position_error_fixed"),
+        F.avg(F.abs(forecast.position_formula(p, params, learned["position_slope"]) - position)).alias("position_error_learned"),
+        F.avg(F.abs(forecast.cr1_formula(p, params) - cr1)).alias("cr1_error_fixed"),
+        F.avg(F.abs(forecast.cr1_formula(p, params, learned["cr1_slope"]) - cr1)).alias("cr1_error_learned"),
+    )
+
+
+def _match(rows: DataFrame, fitted: DataFrame, values: dict[str, str], on: list[str]) -> DataFrame:
+    """Add fitted ``values`` (column to new name) to rows with the same ``on``, nulls equalling nulls."""
+    fit = fitted.select(*[F.col(c).alias(f"__fit_{c}") for c in on], *[F.col(c).alias(name) for c, name in values.items()])
+    condition = F.lit(True)
+    for c in on:
+        condition &= rows[c].eqNullSafe(fit[f"__fit_{c}"])
     joined = rows.join(F.broadcast(fit), condition, "left")
-    return joined.drop(*[f"__fit_{c}" for c in CATEGORY_NAMES])
+    return joined.drop(*[f"__fit_{c}" for c in on])
 
 
 def learned_best(
@@ -101,8 +169,8 @@ def learned_best(
     grid: Iterable[int] = DEFAULT_PRESSURE_GRID,
 ) -> DataFrame:
     """best_pressure with each category's fitted slopes (fixed values where a fit is null)."""
-    rows = _match_category(latest, position_fit, "slope", "__position_slope")
-    rows = _match_category(rows, conversion_fit, "slope", "__cr1_slope")
+    rows = _match(latest, position_fit, {"slope": "__position_slope"}, CATEGORY_NAMES)
+    rows = _match(rows, conversion_fit, {"slope": "__cr1_slope"}, CATEGORY_NAMES)
     scenarios = forecast.expand_scenarios(rows, grid)
     position_slope = F.coalesce(F.col("__position_slope"), F.lit(params.position_slope))
     cr1_slope = F.coalesce(F.col("__cr1_slope"), F.lit(params.cr1_slope))

@@ -117,6 +117,7 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     **SOURCE_SCHEMAS, "recommendations": RECOMMENDATIONS, "settlements": SETTLEMENTS,
+    "shared_sales": SALES_FUNNEL,
 }
 
 # Declared keys: primary keys of the sources and of the result, and the

@@ -84,6 +84,12 @@ class Sources:
             else df.filter(F.col("customer_key") == F.lit(seller))
         )
 
+    def without_seller(self, seller: str) -> Sources:
+        """Leave one seller out of every source except the category tree."""
+        return self.map(
+            lambda name, df: df if name == "categories" else df.filter(~F.col("customer_key").eqNullSafe(F.lit(seller)))
+        )
+
     def as_of(self, cutoff: dt.datetime) -> Sources:
         """Keep only loaded rows a run at ``cutoff`` could have seen.
 
