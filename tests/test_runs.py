@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 import time
 import uuid
 
+import pytest
+from pyspark.sql import functions as F
+
 from adoptima import jobs
-from adoptima.plans import pipeline, runs, storage
+from adoptima.plans import learning, pipeline, runs, storage
 from adoptima.sources.sinks import checkpoint_complete, run_folder_name
 from adoptima.sources.tables import load_sources, read_table
 
@@ -100,3 +104,59 @@ def test_replayed_runs_keep_first_creation_time_and_last_values(spark, sf0001):
         assert row["created_at"] == times[key not in runs_[0]]
         assert [row[c] for c in storage.VALUE_COLUMNS] == [newest[c] for c in storage.VALUE_COLUMNS]
     assert _rows(jobs.replay_runs(spark, sf0001, name, times)) == sorted(map(tuple, table.values()))
+
+
+def _values(df, *keys):
+    """Rows by key, without the ids and times that depend on the order of writes."""
+    names = [c for c in df.columns if c not in {"id", "created_at", "expected_impressions"}]
+    rows = df.select(*names).collect()
+    found = {tuple(r[k] for k in keys): r for r in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+def test_overlapping_runs_equal_runs_one_after_the_other(spark, workdir, sf0001):
+    sources, hot = load_sources(spark, sf0001), jobs.HOT_SELLER
+    parts = [sources.for_seller(hot), sources.without_seller(hot)]
+    together, in_turn = _seeded(spark, workdir, sf0001), _seeded(spark, workdir, sf0001)
+    runs.run_together(spark, parts, together)
+    for part in parts:
+        runs.run_recommendations(spark, part, in_turn, count_stages=False)
+    assert _values(spark.table(together), "stats_date", "sku") == _values(spark.table(in_turn), "stats_date", "sku")
+    assert spark.table(together).select("id").distinct().count() == spark.table(together).count()
+
+
+def test_failed_run_leaves_no_rows_and_does_not_harm_the_other(spark, workdir, sf0001):
+    sources, table = load_sources(spark, sf0001), _seeded(spark, workdir, sf0001)
+    # Products that two sellers offer repeat a key of this table.
+    both = sources.sales_funnel.unionByName(read_table(spark, sf0001, "shared_sales"))
+    clashing = dataclasses.replace(sources, sales_funnel=both).without_seller(jobs.HOT_SELLER)
+    own = sources.for_seller(jobs.HOT_SELLER)
+    with pytest.raises(storage.DuplicateBatchKeyError):
+        runs.run_together(spark, [clashing, own], table)
+    alone = _seeded(spark, workdir, sf0001)
+    runs.run_recommendations(spark, own, alone, count_stages=False)
+    assert _values(spark.table(table), "stats_date", "sku") == _values(spark.table(alone), "stats_date", "sku")
+
+
+def test_sellers_of_one_sku_keep_their_own_rows(spark, sf0001):
+    name = f"by_seller_{uuid.uuid4().hex[:8]}"
+    once = _rows(jobs.seller_result_key(spark, sf0001, name))
+    assert _rows(jobs.seller_result_key(spark, sf0001, name)) == once
+    found = _values(spark.table(name), "customer_key", "stats_date", "sku")
+    alone = _values(storage.prepare_for_storage(jobs.best_pressure(spark, sf0001)), "customer_key", "stats_date", "sku")
+    assert all({**found[key].asDict(), **row.asDict()} == found[key].asDict() for key, row in alone.items())
+    offered = [key[1:] for key in found]
+    assert len(set(offered)) < len(offered)
+
+
+def test_stored_coefficients_do_not_change_when_later_rows_arrive(spark, workdir, sf0001):
+    name = f"models_{uuid.uuid4().hex[:8]}"
+    history = pipeline.build_stages(load_sources(spark, sf0001))["history_features"]
+    april, june = dt.date(2026, 4, 1), dt.date(2026, 6, 1)
+    learning.store_models(history.filter(F.col("stats_date") < F.lit(april)), name, [april])
+    before = spark.table(name).collect()
+    learning.store_models(history, name, [april, june])
+    after = spark.table(name).collect()
+    assert before and sorted(map(str, before)) == sorted(str(r) for r in after if r["model_date"] == april)
+    assert {r["model_date"] for r in after} == {april, june}
