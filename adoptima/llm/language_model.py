@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from adoptima.llm import recurrent
 from adoptima.llm.recurrent import Weights
 from adoptima.llm.staging import shuffle_width, staged
-from adoptima.llm.word_table import frequent_from, word_counts
+from adoptima.llm.word_table import frequent_from, is_shared, word_counts
 
 #: Rounds of training, after each of which the tasks' weights are averaged. Each text belongs to one of them.
 ROUNDS = 2
@@ -74,14 +74,14 @@ class WordCounts:
 
 def count_words(training: DataFrame) -> WordCounts:
     counts = staged(word_counts(training.select(F.coalesce("text", F.lit(""))), words_of), "words")
-    least = frequent_from(counts)
-    common = counts.filter(F.col("n") >= least).toArrow().to_pylist()
+    shared = is_shared(frequent_from(counts))
+    common = counts.filter(shared).toArrow().to_pylist()
     common.sort(key=lambda row: (-row["n"], row["word"]))
     sums = counts.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
     texts = training.count()
     return WordCounts(
         {row["word"]: i for i, row in enumerate(common)}, np.array([row["n"] for row in common], np.int64),
-        counts.filter(F.col("n") < least), texts, sums["tokens"] + texts, sums["distinct"] + bool(texts),
+        counts.filter(~shared), texts, sums["tokens"] + texts, sums["distinct"] + bool(texts),
     )
 
 

@@ -9,9 +9,11 @@ library's bounded-error matching decides around each one.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -74,7 +76,7 @@ def compile_notice(text: str, label: str) -> Notice:
     edits = len(raw) // CHARS_PER_EDIT
     cuts = [len(raw) * i // (edits + 1) for i in range(edits + 2)]
     seeds = [(a, raw[a:b]) for a, b in zip(cuts, cuts[1:])]
-    pattern = regex.compile(rb"(?b)(?<= )(?:%b){e<=%d}(?= )" % (regex.escape(raw, literal_spaces=True), edits))
+    pattern = regex.compile(rb"(?e)(?<= )(?:%b){e<=%d}(?= )" % (regex.escape(raw, literal_spaces=True), edits))
     return Notice(label, raw, edits, seeds, pattern)
 
 
@@ -109,21 +111,21 @@ def scan_text(text: str | None, notices: list[Notice], phrases: dict[bytes, str]
     """One row of :data:`SCHEMA`, without its ``doc_id``."""
     parts = (text or "").encode().translate(_TO_WORDS).split()
     words = b" ".join([b"", *parts, b""])
-    base = [
-        (words.count(b" ", 0, at), label)
-        for phrase, label in phrases.items()
-        for at in _places(words, phrase)
-    ]
+    exact_at = [(at, label) for phrase, label in phrases.items() for at in _places(words, phrase)]
     near = [(a, b, edits, notice) for notice in notices for a, b, edits in fuzzy_matches(words, notice)]
     near.sort(key=lambda m: (m[2] / len(m[3].text), m[0]))
     kept: list[tuple] = []
     for match in near:  # where notices overlap, the closest one counts
-        if all(match[1] <= a or match[0] >= b for a, b, *_ in kept):
-            kept.append(match)
-    spans = sorted(
-        Span(notice.label, words.count(b" ", 0, a) - 1, words.count(b" ", 0, b), edits)
+        i = bisect(kept, match[:2])
+        if (not i or kept[i - 1][1] <= match[0]) and (i == len(kept) or kept[i][0] >= match[1]):
+            kept.insert(i, match)
+    # Places in the text become numbers of words: the spaces before them.
+    spaces = np.flatnonzero(np.frombuffer(words, np.uint8) == 0x20) if exact_at or kept else np.zeros(0, int)
+    base = [(int(np.searchsorted(spaces, at)), label) for at, label in exact_at]
+    spans = [
+        Span(notice.label, int(np.searchsorted(spaces, a)) - 1, int(np.searchsorted(spaces, b)), edits)
         for a, b, edits, notice in kept
-    )
+    ]
     closeness = [1 - edits / len(notice.text) for _, _, edits, notice in kept]
     starts = [at for at, _ in base]
     exact = {label for _, label in base}

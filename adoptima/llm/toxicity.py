@@ -171,7 +171,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_labelled: int = M
     marked = labels.select(F.col("doc_id").cast("long").alias("labelled"), F.col("toxic").cast("int").alias("toxic"))
     marked = marked.filter(F.col("toxic").isin(0, 1) & ~is_held_out(F.col("labelled")))
     marked = marked.orderBy(F.xxhash64("labelled"), "labelled", "toxic").limit(max_labelled)
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(marked, F.col("doc_id") == F.col("labelled"))
+    # The labels are few whatever the size of the corpus, so no text is shuffled.
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(marked), F.col("doc_id") == F.col("labelled"))
     hashed = staged(_hashed_terms(texts), "toxicity")
     terms = _telling_buckets(hashed)
 

@@ -26,7 +26,7 @@ from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from adoptima.llm.staging import staged
-from adoptima.llm.word_table import frequent_from, word_counts
+from adoptima.llm.word_table import frequent_from, is_shared, word_counts
 
 _SPACE = r"\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A space that white space or the end of the text follows, where a text must not be cut.
@@ -91,7 +91,7 @@ def read_tokenizer(path: str) -> str:
 def shared_words(texts: DataFrame, spec: str) -> dict[str, bytes]:
     """Ids of the corpus's frequent words, each preceded by a space."""
     counts = staged(word_counts(texts, _later_words), "words")
-    frequent = counts.filter(F.col("n") >= F.greatest(F.lit(2), F.lit(frequent_from(counts))))
+    frequent = counts.filter(is_shared(max(2, frequent_from(counts))))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = word_encoder(spec)

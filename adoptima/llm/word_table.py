@@ -6,11 +6,13 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Most words that are sent to every task, a few megabytes. Rarer ones take another way.
 SHARED_WORDS = 1 << 18
+#: Most bytes of such a word. Where texts have no spaces, a word can be a whole document.
+SHARED_BYTES = 64
 #: Distinct words that a task gathers before it passes their counts on.
 HELD_WORDS = 300_000
 
@@ -52,3 +54,8 @@ def frequent_from(counts: DataFrame, most: int = SHARED_WORDS) -> int:
             break
         least = row["least"]
     return least
+
+
+def is_shared(least: int) -> Column:
+    """Whether a word of :func:`word_counts` is common and short enough to go to every task."""
+    return (F.col("n") >= least) & (F.octet_length("word") <= SHARED_BYTES)

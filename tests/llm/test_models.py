@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adoptima.llm import recurrent
-from adoptima.llm.language_model import text_likelihoods
+from adoptima.llm.language_model import count_words, text_likelihoods
 from adoptima.llm.quality_model import drop_low_quality, fit_quality_model, is_held_out, quality_scores
 from corpora import ODD_TEXTS, documents, prose
 
@@ -56,6 +56,13 @@ def test_likelihoods_keep_exact_counts(spark, monkeypatch):
         assert row["score"] < 0
 
 
+def test_long_words_do_not_pass_through_the_driver(spark):
+    unspaced = ["字" * 5000, "字" * 5000, "short words", "short words"]
+    counts = count_words(documents(spark, unspaced))
+    assert set(counts.common) == {b"short", b"words"}
+    assert [row["n"] for row in counts.rare.collect()] == [2]
+
+
 def test_likelihoods_without_training_texts(spark):
     rows = text_likelihoods(documents(spark, ["a b", None]), F.lit(False)).collect()
     assert sorted((row["n_tokens"], row["n_known"], row["train_tokens"]) for row in rows) == [(1, 0, 0), (3, 0, 0)]
