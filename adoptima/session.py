@@ -6,8 +6,7 @@ choices are the ones that shape shuffles:
 * Adaptive query execution re-plans at run time: it coalesces small shuffle
   partitions, splits skewed join partitions and turns a sort-merge join into a
   broadcast join when the measured side is small. Explicit broadcasts are
-  used only for dimensions whose row count is checked first
-  (:mod:`adoptima.operators.joins`) or whose size is bounded by construction.
+  used only for tables whose size is bounded by construction.
 * Joins keep Spark's default of co-partitioning on all join keys, so a join
   never reuses a coarser partitioning (for example by seller alone, which
   would put a seller holding a third of the rows into one task).
