@@ -7,6 +7,7 @@ scan's stage, without a shuffle, and a rule can be added as a line of the table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-#: Frequent words of running text in English, German, French and Spanish.
+#: Frequent words of running text in the languages below. Texts in others are not judged by them.
 STOP_WORDS = (
     "the be to of and that have with is in "
     "der die und das den ist mit zu "
     "le la les de et est que dans "
     "el los en que por con una del"
 ).split()
+LANGUAGES = ("en", "de", "fr", "es")
 
 
 class Rule(NamedTuple):
@@ -41,7 +43,7 @@ RULES = (
     Rule("word_length", "word_chars", "n_words", 2.5, 12),
     Rule("symbols", "n_symbols", "n_words", None, 0.1),
     Rule("wordlike", "n_letter_words", "n_words", 0.8, None),
-    Rule("stop_words", "n_stop_words", "n_words", 0.02, None),
+    Rule("stop_words", "n_stop_words", "n_known_language", 0.02, None),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", None, 0.3),
     Rule("shouting", "n_exclaimed", "n_words", None, 0.3),
 )
@@ -58,6 +60,10 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, x: total + x)
 
 
+#: Hash of two values; a window of three words takes it twice.
+_hash = F.xxhash64
+
+
 def _window_keys(words: Column, size: Column) -> Column:
     """A hash of every window of three words, with the window's place in its low bits, sorted.
 
@@ -65,26 +71,40 @@ def _window_keys(words: Column, size: Column) -> Column:
     array sorts as plain numbers.
     """
     windows = F.greatest(size - 2, F.lit(0))
-    hashes = F.zip_with(
-        F.zip_with(F.slice(words, 1, windows), F.slice(words, 2, windows), lambda a, b: F.xxhash64(a, b)),
-        F.slice(words, 3, windows),
-        lambda ab, c: F.xxhash64(ab, c),
-    )
+    pairs = F.zip_with(F.slice(words, 1, windows), F.slice(words, 2, windows), lambda a, b: _hash(a, b))
+    hashes = F.zip_with(pairs, F.slice(words, 3, windows), lambda ab, c: _hash(ab, c))
     return F.sort_array(F.transform(hashes, lambda h, i: F.call_function("shiftleft", h, F.col("bits")) + i))
 
 
-def _repeated_starts(keys: Column) -> Column:
-    """Places of the windows that a neighbour in ``keys`` repeats, in order."""
-    span = F.col("span")
-    after = F.slice(keys, 2, F.greatest(F.size(keys) - 1, F.lit(1)))
-    pairs = F.zip_with(
-        keys, after,
-        lambda a, b: F.when(
-            F.call_function("shiftright", a, F.col("bits")) == F.call_function("shiftright", b, F.col("bits")),
-            F.array(F.pmod(a, span), F.pmod(b, span)),
-        ),
-    )
-    return F.sort_array(F.array_distinct(F.flatten(F.filter(pairs, lambda p: p.isNotNull()))))
+def _equal_neighbours(windows: Column, key: Callable[[Column], Column], place: Callable[[Column], Column]) -> Column:
+    """Pairs of places of neighbours in ``windows`` that have the same key."""
+    after = F.slice(windows, 2, F.greatest(F.size(windows) - 1, F.lit(1)))
+    pairs = F.zip_with(windows, after, lambda a, b: F.when(key(a) == key(b), F.array(place(a), place(b))))
+    return F.filter(pairs, lambda pair: pair.isNotNull())
+
+
+def _places(pairs: Column) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(pairs)))
+
+
+def _window(place: Column) -> Column:
+    """The three words from a place on."""
+    return F.struct(*[F.get("words", (place + i).cast("int")).alias(f"word{i}") for i in range(3)])
+
+
+def _repeated_starts(pairs: Column) -> Column:
+    """Places of the windows that occur twice or more, in order, from ``pairs`` with equal hashes.
+
+    Where the words of a pair differ, different windows share a hash, which
+    happens in texts of millions of words. The windows in question are then
+    sorted by their words instead.
+    """
+    by_words = F.sort_array(F.transform(_places(pairs), lambda i: F.struct(_window(i).alias("window"), i.alias("place"))))
+    exact = F.transform(  # names the sorted array, so that it is made once
+        F.array(by_words), lambda w: _places(_equal_neighbours(w, lambda x: x["window"], lambda x: x["place"]))
+    )[0]
+    mixed = F.exists(pairs, lambda pair: _window(pair[0]) != _window(pair[1]))
+    return F.when(mixed, exact).otherwise(_places(pairs))
 
 
 def _covered(starts: Column) -> Column:
@@ -99,28 +119,35 @@ def measures(docs: DataFrame, *carried: Column) -> DataFrame:
     A null text has no words. Windows of three words count as repeated when
     they occur twice or more in the same text; ``n_repeat_words`` are the words
     inside them. ``n_dup_lines`` are lines with a word that equal an earlier one.
+    ``n_known_language`` is the number of words if the column ``lang`` names one
+    of ``LANGUAGES``, else 0, also where it is null or missing.
     ``carried`` columns pass through.
     """
     text = F.coalesce("text", F.lit(""))
+    known = F.coalesce(F.col("lang").isin(*LANGUAGES), F.lit(False)) if "lang" in docs.columns else F.lit(False)
     stop_words = F.array(*[F.lit(word) for word in dict.fromkeys(STOP_WORDS)])
     bare = F.translate(text, SPACES, "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACES, "") != "")
     counted = docs.select(
         *carried, F.col("doc_id").cast("long"), _words(text).alias("words"), lines.alias("lines"),
         F.length(bare).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"), known.alias("known"),
     ).select(
         "*", F.size("words").cast("long").alias("n_words"), F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _total(F.transform("words", lambda w: F.array_contains(stop_words, F.lower(w)).cast("long"))).alias("n_stop_words"),
         _total(F.transform("words", lambda w: (F.lower(w) != F.upper(w)).cast("long"))).alias("n_letter_words"),
         _total(F.transform("words", lambda w: w.endswith("!").cast("long"))).alias("n_exclaimed"),
+        F.when(F.col("known"), F.size("words")).otherwise(0).cast("long").alias("n_known_language"),
         F.length(F.bin(F.size("words").cast("long"))).alias("bits"),
     ).withColumn("span", F.expr("shiftleft(1L, bits)"))
     keyed = counted.withColumn("keys", _window_keys(F.col("words"), F.size("words")))
-    starts = keyed.withColumn("starts", _repeated_starts(F.col("keys")))
+    alike = _equal_neighbours(
+        F.col("keys"), lambda key: F.call_function("shiftright", key, F.col("bits")), lambda key: F.pmod(key, F.col("span"))
+    )
+    starts = keyed.withColumn("pairs", alike).withColumn("starts", _repeated_starts(F.col("pairs")))
     return starts.withColumn("n_repeat_words", _covered(F.col("starts"))).drop(
-        "words", "lines", "keys", "starts", "bits", "span"
+        "words", "lines", "keys", "pairs", "starts", "bits", "span", "known"
     )
 
 
