@@ -1,9 +1,11 @@
 """How likely each document is under a model of the corpus, word by word.
 
 Two models are combined. A gated recurrent network (:mod:`recurrent`) predicts
-the frequent words and that a rare word comes; word counts, smoothed by one,
-say which rare word it is. Both learn from every training document: every task
-trains the network on all texts of its own share, and the weights are averaged.
+the most frequent words, and for every other word the group of those that end
+like it: endings tell languages and word forms apart, so rarer words have a
+context too, however many there are. Word counts, smoothed by one, say which word of the group it
+is. Both learn from every training document: every task trains the network on
+all texts of its own share, and the weights are averaged.
 
 Counts of the frequent words go to every task. The others, most of a large
 vocabulary, are joined by word and added up per document.
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 from math import log, log10
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +35,11 @@ from adoptima.llm.word_table import frequent_from, is_shared, word_counts
 ROUNDS = 2
 #: Tokens that are scored together.
 TOKENS_AT_ONCE = 1_000_000
-#: Numbers of words for the network: 0 ends a text, the last one stands for all rare words.
-RARE = recurrent.VOCABULARY - 1
+#: Numbers for the network: 0 ends a text, then come the most frequent words, then groups of all others.
+GROUPS = 256
+FIRST_GROUP = recurrent.VOCABULARY - GROUPS
+#: Bytes at the end of a word that say which group it is in.
+ENDING = 4
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -41,9 +47,38 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
+def group_of(word: bytes) -> int:
+    return crc32(word[-ENDING:]) % GROUPS
+
+
+@dataclass(frozen=True)
+class SharedWords:
+    """The words that every task knows: their places by frequency, and their numbers for the network."""
+
+    places: dict[bytes, int]
+    numbers: np.ndarray
+
+    def find(self, words: list[bytes]) -> np.ndarray:
+        """Each word's place, -1 for those that are not shared."""
+        return np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
+
+    def for_network(self, words: list[bytes], found: np.ndarray) -> np.ndarray:
+        """The network's numbers for a text's words and its end."""
+        numbers = np.full(len(words) + 1, recurrent.END, np.int32)
+        known = found >= 0
+        numbers[:-1][known] = self.numbers[found[known]]
+        others = np.flatnonzero(~known)
+        numbers[others] = [FIRST_GROUP + group_of(words[i]) for i in others]
+        return numbers
+
+
 @dataclass(frozen=True)
 class WordCounts:
-    """Counts over the training texts. ``common`` numbers the shared words, most frequent first."""
+    """Counts over the training texts. ``common`` numbers the shared words, most frequent first.
+
+    ``group_tokens`` and ``group_words`` count the tokens and distinct words of
+    each group that the network does not tell apart.
+    """
 
     common: dict[bytes, int]
     common_counts: np.ndarray
@@ -51,13 +86,17 @@ class WordCounts:
     texts: int
     tokens: int
     distinct: int
+    group_tokens: np.ndarray
+    group_words: np.ndarray
+
+    def shared(self) -> SharedWords:
+        return SharedWords(self.common, _network_numbers(self.common))
 
     def of_network_words(self) -> np.ndarray:
-        """Counts by the network's numbers: ends, the most frequent words, and all others together."""
-        known = self.common_counts[: RARE - 1]
+        """Counts by the network's numbers."""
+        known = self.common_counts[: FIRST_GROUP - 1]
         counts = np.zeros(recurrent.VOCABULARY)
-        counts[recurrent.END], counts[1 : len(known) + 1] = self.texts, known
-        counts[RARE] = self.tokens - self.texts - known.sum()
+        counts[recurrent.END], counts[1 : len(known) + 1], counts[FIRST_GROUP:] = self.texts, known, self.group_tokens
         return counts
 
     @property
@@ -66,10 +105,15 @@ class WordCounts:
         return log10(self.tokens + self.distinct + 1)
 
     @property
-    def log_rare_total(self) -> float:
-        """The same for words that the network does not tell apart."""
-        known = len(self.common_counts[: RARE - 1])
-        return log10(self.of_network_words()[RARE] + max(self.distinct - known - 1, 0) + 1)
+    def log_group_totals(self) -> np.ndarray:
+        """The same within each group."""
+        return np.log10(self.group_tokens + self.group_words + 1)
+
+
+def _network_numbers(common: dict[bytes, int]) -> np.ndarray:
+    """The network's number for each shared word, in their order."""
+    numbers = [i + 1 if i + 1 < FIRST_GROUP else FIRST_GROUP + group_of(word) for i, word in enumerate(common)]
+    return np.array(numbers, np.int32)
 
 
 def count_words(training: DataFrame) -> WordCounts:
@@ -77,25 +121,25 @@ def count_words(training: DataFrame) -> WordCounts:
     shared = is_shared(frequent_from(counts))
     common = counts.filter(shared).toArrow().to_pylist()
     common.sort(key=lambda row: (-row["n"], row["word"]))
-    sums = counts.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
+    places = {row["word"]: i for i, row in enumerate(common)}
+    common_counts = np.array([row["n"] for row in common], np.int64)
+    grouped = _network_numbers(places)[FIRST_GROUP - 1 :] - FIRST_GROUP
+    group_tokens = np.bincount(grouped, common_counts[FIRST_GROUP - 1 :], GROUPS)
+    group_words = np.bincount(grouped, minlength=GROUPS)
+    rare = counts.filter(~shared)
+    group = F.crc32(F.substring("word", -ENDING, ENDING)) % GROUPS
+    for row in rare.groupBy(group.alias("group")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        group_tokens[row["group"]] += row["n"]
+        group_words[row["group"]] += row["words"]
     texts = training.count()
+    tokens, distinct = int(common_counts[: FIRST_GROUP - 1].sum() + group_tokens.sum()), len(common[: FIRST_GROUP - 1])
     return WordCounts(
-        {row["word"]: i for i, row in enumerate(common)}, np.array([row["n"] for row in common], np.int64),
-        counts.filter(~shared), texts, sums["tokens"] + texts, sums["distinct"] + bool(texts),
+        places, common_counts, rare, texts, tokens + texts, distinct + int(group_words.sum()) + bool(texts),
+        group_tokens, group_words,
     )
 
 
-def _network_words(found: np.ndarray) -> np.ndarray:
-    """The network's numbers for a text's words, given their places among the common ones (-1: not there)."""
-    numbers = np.where((found >= 0) & (found < RARE - 1), found + 1, RARE)
-    return np.append(numbers, recurrent.END).astype(np.int32)
-
-
-def _found(words: list[bytes], common: dict[bytes, int]) -> np.ndarray:
-    return np.fromiter(map(common.get, words, repeat(-1)), np.int64, len(words))
-
-
-def train_network(training: DataFrame, common: Broadcast, counts: np.ndarray) -> Weights:
+def train_network(training: DataFrame, shared: Broadcast, counts: np.ndarray) -> Weights:
     """Average the weights that all tasks reach on their own texts, ``ROUNDS`` times.
 
     The first ones start at the words' frequencies. A hash of the text says in
@@ -113,9 +157,9 @@ def train_network(training: DataFrame, common: Broadcast, counts: np.ndarray) ->
                 nonlocal tokens
                 for batch in batches:
                     for text in batch.column(0):
-                        words = _network_words(_found(words_of(text.as_py()), common.value))
-                        tokens += len(words)
-                        yield words
+                        words = words_of(text.as_py())
+                        tokens += len(words) + 1
+                        yield shared.value.for_network(words, shared.value.find(words))
 
             reached = recurrent.train(start, numbered())
             if tokens:
@@ -154,31 +198,32 @@ def text_likelihoods(docs: DataFrame, is_training: Column) -> DataFrame:
     """
     training = docs.filter(F.coalesce(is_training, F.lit(False))).select("text")
     counts = count_words(training)
-    shared = docs.sparkSession.sparkContext.broadcast(counts.common)
+    shared = docs.sparkSession.sparkContext.broadcast(counts.shared())
     weights = train_network(training, shared, counts.of_network_words())
     log_counts = np.log10(counts.common_counts + 1.0)
-    end_count = log10(counts.texts + 1)
+    end_count, log_group_totals = log10(counts.texts + 1), counts.log_group_totals
 
     def score(texts: list[str | None]) -> list[tuple]:
-        found = [_found(words_of(text), shared.value) for text in texts]
-        natural = recurrent.log_likelihoods(weights, [_network_words(one) for one in found])
+        split = [words_of(text) for text in texts]
+        found = [shared.value.find(words) for words in split]
+        numbers = [shared.value.for_network(*one) for one in zip(split, found)]
+        natural = recurrent.log_likelihoods(weights, numbers)
         rows = []
-        for text, places, value in zip(texts, found, natural):
-            known, rare = places[places >= 0], []
-            if len(known) < len(places):
-                words = words_of(text)
-                rare = [{"word": w, "times": n} for w, n in Counter(words[i] for i in np.flatnonzero(places < 0)).items()]
-            beyond = known[known >= RARE - 1]
+        for words, places, own, value in zip(split, found, numbers, natural):
+            known = places[places >= 0]
+            rare = Counter(words[i] for i in np.flatnonzero(places < 0))
+            in_groups = log_counts[places[places >= FIRST_GROUP - 1]].sum()
+            in_groups -= log_group_totals[own[own >= FIRST_GROUP] - FIRST_GROUP].sum()
             rows.append((
                 len(places) + 1, len(known) + bool(counts_texts), float(log_counts[known].sum()) + end_count,
-                len(beyond) + len(places) - len(known), float(log_counts[beyond].sum()), value / log(10), rare,
+                value / log(10) + float(in_groups), [{"word": w, "times": n} for w, n in rare.items()],
             ))
         return rows
 
     counts_texts = counts.texts
     kinds = {
         "row": pa.int64(), "doc_id": pa.int64(), "n_tokens": pa.int64(), "n_common": pa.int64(),
-        "log_common": pa.float64(), "n_rare": pa.int64(), "log_beyond": pa.float64(), "network": pa.float64(),
+        "log_common": pa.float64(), "log_network": pa.float64(),
         "rare": pa.list_(pa.struct({"word": pa.binary(), "times": pa.int64()})),
     }
 
@@ -200,8 +245,8 @@ def text_likelihoods(docs: DataFrame, is_training: Column) -> DataFrame:
     scored = staged(
         docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
             run,
-            "row long, doc_id long, n_tokens long, n_common long, log_common double, n_rare long, log_beyond double,"
-            " network double, rare array<struct<word:binary,times:long>>",
+            "row long, doc_id long, n_tokens long, n_common long, log_common double, log_network double,"
+            " rare array<struct<word:binary,times:long>>",
         ),
         "likelihoods",
     )
@@ -215,5 +260,5 @@ def text_likelihoods(docs: DataFrame, is_training: Column) -> DataFrame:
         "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("times", F.lit(0))).alias("n_known"),
         F.lit(counts.tokens).cast("long").alias("train_tokens"),
         (F.col("log_common") + log_rare - F.col("n_tokens") * counts.log_total).alias("base_score"),
-        (F.col("network") + F.col("log_beyond") + log_rare - F.col("n_rare") * counts.log_rare_total).alias("score"),
+        (F.col("log_network") + log_rare).alias("score"),
     )

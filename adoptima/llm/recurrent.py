@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 
 CLASSES, PER_CLASS = 32, 32
-#: Words that the network tells apart; all others share the last number.
+#: Numbers that the network tells apart: words, or groups of them.
 VOCABULARY = CLASSES * PER_CLASS
 HIDDEN = 16
 #: Steps of a window: how far errors are carried back in training.

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adoptima.llm import recurrent
-from adoptima.llm.language_model import count_words, text_likelihoods
+from adoptima.llm.language_model import FIRST_GROUP, GROUPS, count_words, group_of, text_likelihoods
 from adoptima.llm.quality_model import drop_low_quality, fit_quality_model, is_held_out, quality_scores
 from corpora import ODD_TEXTS, documents, prose
 
@@ -56,6 +56,22 @@ def test_likelihoods_keep_exact_counts(spark, monkeypatch):
         assert row["score"] < 0
 
 
+@pytest.mark.parametrize("shared", [1000, 1 << 18])
+def test_groups_hold_all_words_that_the_network_does_not_know(spark, monkeypatch, shared):
+    monkeypatch.setattr("adoptima.llm.word_table.frequent_from.__defaults__", (shared,))
+    texts = [" ".join(f"слово{i} w{i}" for i in range(0, 1200, step)) for step in (1, 1, 2, 3, 5)]
+    counts = count_words(documents(spark, texts))
+    exact = Counter(word for text in texts for word in text.encode().split())
+    apart = set(list(counts.common)[: FIRST_GROUP - 1])
+    tokens, words = [0] * GROUPS, [0] * GROUPS
+    for word in exact.keys() - apart:
+        tokens[group_of(word)] += exact[word]
+        words[group_of(word)] += 1
+    assert counts.group_tokens.tolist() == tokens and counts.group_words.tolist() == words
+    assert (counts.tokens, counts.distinct) == (exact.total() + len(texts), len(exact) + 1)
+    assert counts.of_network_words().sum() == counts.tokens
+
+
 def test_long_words_do_not_pass_through_the_driver(spark):
     unspaced = ["字" * 5000, "字" * 5000, "short words", "short words"]
     counts = count_words(documents(spark, unspaced))
