@@ -15,7 +15,7 @@ stopping rule then tell which other cells it has to visit.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import exp
 
 import numpy as np
@@ -176,8 +176,8 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _with_cells(usable: DataFrame, size: int) -> DataFrame:
-    """Project the vectors and place each in a cell."""
+def _cells(usable: DataFrame, size: int) -> Callable[[DataFrame], DataFrame]:
+    """Fit cells on a sample of the vectors; the result projects any vectors and places each in its cell."""
     directions = np.random.default_rng(SEED).standard_normal((size, DIRECTIONS))
     total = usable.count()
     sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).select("embedding").toPandas()
@@ -208,13 +208,14 @@ def _with_cells(usable: DataFrame, size: int) -> DataFrame:
                 [batch.column(0), batch.column(1), lists, pa.array(node)], ["vec_id", "embedding", "shadow", "cell"]
             )
 
-    return usable.mapInArrow(place, "vec_id long, embedding array<double>, shadow array<double>, cell long")
+    kind = "vec_id long, embedding array<double>, shadow array<double>, cell long"
+    return lambda vectors: vectors.mapInArrow(place, kind)
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` nearest vectors found for each query, by Euclidean distance.
 
-    Both inputs have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank``
+    Both inputs have ``vec_id`` and ``embedding``; a query need not be one of the vectors. Returns ``query_id``, ``rank``
     (from 1, nearest first, ties to the smaller id), ``vec_id`` and ``score``, the
     distance of the original vectors in double precision. A vector is no
     neighbour of a query with its own id. Vectors without a direction take no
@@ -229,8 +230,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     size = lengths["size"]
     fits = F.size("embedding") == size
-    placed = _with_cells(usable.filter(fits), size)
-    placed = staged(placed, "vectors")
+    in_cells = _cells(usable.filter(fits), size)
+    placed = staged(in_cells(usable.filter(fits)), "vectors")
     cell_counts = {row["cell"]: row["count"] for row in placed.groupBy("cell").count().collect()}
     blocks = {cell: n // BLOCK_VECTORS + 1 for cell, n in cell_counts.items()}
     cells = sorted(blocks)
@@ -239,13 +240,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     sides = placed.groupBy("cell").agg(*per_side).orderBy("cell").collect()
     boxes = np.array([list(row)[1:] for row in sides], np.float64).reshape(-1, 2, DIRECTIONS)
 
-    n_blocks = F.element_at(F.array(*[F.lit(blocks.get(c, 1)) for c in range(max(cells) + 1)]), F.col("cell").cast("int") + 1)
+    # Null for cells without vectors, which only a query can be in.
+    n_blocks = F.get(F.array(*[F.lit(blocks.get(c)).cast("int") for c in range(max(cells) + 1)]), F.col("cell").cast("int"))
     base = placed.select(
         "cell", F.pmod(F.xxhash64("vec_id"), n_blocks).alias("block"), F.lit(False).alias("asks"), "vec_id",
         F.lit(0.0).alias("bound"), "embedding", "shadow",
     )
-    asked = queries.select(F.col("vec_id").cast("long").alias("asked_id")).distinct()
-    first = placed.join(asked, F.col("vec_id") == F.col("asked_id"), "left_semi").dropDuplicates(["vec_id"])
+    first = in_cells(usable_vectors(queries).filter(fits)).dropDuplicates(["vec_id"])
 
     width = shuffle_width(vectors.sparkSession)
 
@@ -253,7 +254,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
         both = base.unionByName(visits).repartition(max(width, sum(blocks.values())), "cell", "block")
         return both.sortWithinPartitions("cell", "block", "asks").mapInArrow(_searcher(k, stop), _FOUND)
 
-    at_home = first.select(
+    at_home = first.filter(n_blocks.isNotNull()).select(
         "cell", F.pmod(F.xxhash64("vec_id"), n_blocks).alias("block"), F.lit(True).alias("asks"), "vec_id",
         F.lit(float("inf")).alias("bound"), "embedding", "shadow",
     )

@@ -7,7 +7,8 @@ the same group of copies; then the next tightest one is tried. A sequence
 remembers its sources and groups as bitmaps, so the test is two bit operations.
 Groups hold near copies too: they are found over all documents beforehand.
 
-Pieces are dealt at random into lots of a few thousand, each packed by one
+Pieces are dealt at random into lots of a few thousand, fewer where they are
+large (texts without spaces have few words but many bytes), each packed by one
 task. A lot that size loses next to nothing against packing all at once, and
 no task ever holds more than one lot.
 """
@@ -32,6 +33,10 @@ from adoptima.llm.staging import shuffle_width, staged
 CAPACITY = 2048
 #: Pieces that one task packs together, about.
 LOT_PIECES = 4096
+#: Bytes of text that one task packs together, about. Pieces of ordinary prose stay below it.
+LOT_BYTES = 1 << 26
+#: Characters of pieces that a task passes on together, about.
+BATCH_CHARACTERS = 1 << 23
 #: Bits of the bitmaps. Two sources that share a bit are kept apart like one; they never meet by mistake.
 BITMAP_BITS = 1 << 12
 
@@ -99,24 +104,20 @@ def _place(doc_id: int | None, piece: int, text_hash: int) -> int:
 
 
 def _marks(docs: DataFrame, capacity: int) -> DataFrame:
-    """``place``, ``text_hash`` and the text's ``fingerprint`` for every piece."""
+    """``place``, ``text_hash``, the text's ``fingerprint`` and the average size in bytes for every piece."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
-                text_hash, mark = _text_hash(text or ""), fingerprint(text)
-                n_words = len((text or "").encode().split())
-                rows += [
-                    (_place(doc_id, piece, text_hash), text_hash, mark)
-                    for piece in range(max(1, -(-n_words // capacity)))
-                ]
-            columns = list(zip(*rows)) or [(), (), ()]
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], ["place", "text_hash", "fingerprint"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "place long, text_hash long, fingerprint long"
-    )
+                text_hash, mark, content = _text_hash(text or ""), fingerprint(text), (text or "").encode()
+                pieces = max(1, -(-len(content.split()) // capacity))
+                rows += [(_place(doc_id, piece, text_hash), text_hash, mark, len(content) // pieces) for piece in range(pieces)]
+            columns = list(zip(*rows)) or [()] * len(names)
+            yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names)
+
+    names = ["place", "text_hash", "fingerprint", "n_bytes"]
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ", ".join(f"{name} long" for name in names))
 
 
 def _copy_bits(marks: DataFrame, lots: int) -> DataFrame:
@@ -131,7 +132,7 @@ def _copy_bits(marks: DataFrame, lots: int) -> DataFrame:
 def _pieces(docs: DataFrame, capacity: int, lots: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, text, source in zip(*(column.to_pylist() for column in batch.columns)):
                 text = text or ""
                 source_bit = xxhash.xxh32_intdigest(source or "") % BITMAP_BITS
@@ -139,9 +140,10 @@ def _pieces(docs: DataFrame, capacity: int, lots: int) -> DataFrame:
                 for piece, (start, end, n_words) in enumerate(cut_text(text, capacity)):
                     lot = _place(doc_id, piece, text_hash) % lots
                     rows.append((doc_id, piece, start, end, n_words, source_bit, text_hash, lot, text[start:end]))
-                    if len(rows) == 2000:
+                    held += end - start
+                    if len(rows) == 2000 or held > BATCH_CHARACTERS:
                         yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
-                        rows = []
+                        rows, held = [], 0
             if rows:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
@@ -152,7 +154,9 @@ def _pieces(docs: DataFrame, capacity: int, lots: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text", "source").mapInArrow(run, PIECE_SCHEMA)
 
 
-def packed_sequences(docs: DataFrame, capacity: int = CAPACITY, lot_pieces: int = LOT_PIECES) -> DataFrame:
+def packed_sequences(
+    docs: DataFrame, capacity: int = CAPACITY, lot_pieces: int = LOT_PIECES, lot_bytes: int = LOT_BYTES
+) -> DataFrame:
     """Pack the texts of ``docs`` (``doc_id``, ``text``, ``source``) into sequences of ``capacity`` words.
 
     Returns one row per piece: ``sequence_id``, ``position`` in the sequence,
@@ -164,7 +168,8 @@ def packed_sequences(docs: DataFrame, capacity: int = CAPACITY, lot_pieces: int
     columns are not read.
     """
     marks = staged(_marks(docs, capacity), "pieces")
-    lots = marks.count() // lot_pieces + 1
+    total = marks.agg(F.count("*").alias("pieces"), F.coalesce(F.sum("n_bytes"), F.lit(0)).alias("bytes")).first()
+    lots = max(total["pieces"] // lot_pieces, total["bytes"] // lot_bytes) + 1
 
     def pack(lot: pd.DataFrame, copies: pd.DataFrame) -> pd.DataFrame:
         lot = lot.sort_values(["doc_id", "piece"], ignore_index=True)

@@ -203,7 +203,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_labelled: int = MA
         share = np.clip(y.mean() if len(y) else 0.5, 1e-3, 1 - 1e-3)
         flat = (np.zeros((FEATURES, 1)), np.zeros(1), np.zeros(1), np.log(share / (1 - share)))
         return QualityModel(vectors, np.zeros(FEATURES), np.ones(FEATURES), flat)
-    shift, scale = x.mean(0), x.std(0) + 1e-6
+    shift, spread = x.mean(0), x.std(0)
+    # What is the same in all labelled texts says nothing about others that differ in it.
+    scale = np.where(spread > 1e-6, spread + 1e-6, np.inf)
     held = np.arange(len(y)) % 5 == 0
     weights = _train((x[~held] - shift) / scale, y[~held])
     model = QualityModel(vectors, shift, scale, weights)

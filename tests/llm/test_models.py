@@ -26,7 +26,11 @@ def test_quality_model_tells_prose_from_runs_of_one_word(spark):
     held = [row for row in rows if row["held_out"] and row["doc_id"] < 400]
     right = sum((row["score"] >= 0.5) == (row["doc_id"] % 3 > 0) for row in held)
     assert held and right / len(held) > 0.95
-    assert drop_low_quality(docs, model).columns == docs.columns
+    clashing = docs.withColumn("score", F.lit("own")).withColumn("quality", F.lit(None).cast("int"))
+    left = drop_low_quality(clashing, model)
+    good = {row["doc_id"] for row in rows if row["score"] >= 0.7}
+    assert left.columns == clashing.columns
+    assert {row["doc_id"]: (row["text"], row["score"]) for row in left.collect()} == {i: (texts[i], "own") for i in good}
 
 
 def test_quality_model_without_labels_or_rows(spark):

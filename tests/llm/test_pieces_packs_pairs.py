@@ -6,6 +6,8 @@ import os
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -58,6 +60,45 @@ def test_a_long_text_is_dealt_into_several_lots(spark):
     assert len(rows) == 100 and len({row["sequence_id"] >> 24 for row in rows}) > 1
 
 
+def test_texts_without_spaces_are_packed_in_lots_of_few_bytes(spark):
+    texts = [chr(0x4E00 + i) * 20_000 for i in range(40)] + [prose(1, 50), None]
+    small = packed_sequences(documents(spark, texts), lot_bytes=200_000).collect()
+    assert {row["doc_id"]: row["text"] for row in small} == {i: text or "" for i, text in enumerate(texts)}
+    held = {}
+    for row in small:
+        held[row["sequence_id"] >> 24] = held.get(row["sequence_id"] >> 24, 0) + len(row["text"].encode())
+    assert len(held) > 5 and max(held.values()) < sum(held.values()) / 2
+
+
+def test_nothing_to_encode_pack_or_pair(spark):
+    none = documents(spark, [])
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    assert decode_documents(encode_documents(none, path), path).count() == 0
+    assert packed_sequences(none).count() == 0
+    kind = "array<struct<role:string,text:string>>"
+    assert preference_examples(spark.createDataFrame([], f"pair_id int, chosen {kind}, rejected {kind}")).count() == 0
+
+
+@given(st.lists(st.tuples(st.integers(0, 12), st.integers(0, 4), st.integers(0, 6)), max_size=25))
+def test_best_fit_equals_looking_at_every_bin(pieces):
+    bins, expected = [], {}
+    for i in sorted(range(len(pieces)), key=lambda i: -pieces[i][0]):
+        length, source, copy = pieces[i]
+        open_bins = [
+            (room, b) for b, (room, held) in enumerate(bins)
+            if room >= length and room and all(s != source and c != copy for s, c in held)
+        ]
+        if open_bins:
+            room, b = min(open_bins)
+        else:
+            room, b = 12, len(bins)
+            bins.append((12, []))
+        bins[b] = room - length, [*bins[b][1], (source, copy)]
+        expected[i] = b
+    placed = best_fit(*([piece[i] for piece in pieces] for i in range(3)), 12)
+    assert [b for b, _ in placed] == [expected[i] for i in range(len(pieces))]
+
+
 def test_best_fit_takes_the_tightest_bin_without_conflict():
     # Bins after the first three pieces have 3, 4 and 5 words left; the last piece fits all.
     placed = best_fit([7, 6, 5, 3], [0, 1, 2, 0], [0, 1, 2, 3], 10)
@@ -112,6 +153,17 @@ def test_neighbours_have_exact_distances_and_high_recall(spark, monkeypatch):
     assert {row["query_id"] for row in found} == set(range(0, len(vectors), 50))
 
 
+def test_queries_need_not_be_among_the_vectors(spark, monkeypatch):
+    monkeypatch.setattr("adoptima.llm.neighbours.BLOCK_VECTORS", 100)
+    vectors = np.random.default_rng(2).normal(size=(600, 8)).round(4)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    asked = np.array([vectors[7] + 0.001, np.full(8, 50.0)])
+    queries = spark.createDataFrame([(1000 + i, v.tolist()) for i, v in enumerate(asked)], frame.schema)
+    found = nearest_neighbours(frame, queries, k=3).orderBy("query_id", "rank").collect()
+    exact = [np.argsort(((vectors - query) ** 2).sum(1))[0] for query in asked]
+    assert len(found) == 6 and [found[0]["vec_id"], found[3]["vec_id"]] == exact
+
+
 def test_few_and_no_vectors(spark):
     frame = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "vec_id long, embedding array<float>")
     assert [tuple(row)[:3] for row in nearest_neighbours(frame, frame.filter("vec_id = 0")).collect()] == [(0, 1, 1)]
