@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adoptima.functions.numeric import numeric_or_zero
 from adoptima.params import DEFAULT_PARAMS, DEFAULT_PRESSURE_GRID, ForecastParams
 from adoptima.plans import forecast
 from adoptima.session import fresh_path
@@ -140,7 +141,7 @@ def model_backtest(
     slopes = {"position_slope": params.position_slope, "cr1_slope": params.cr1_slope}
     matched = forecast.prepare_inputs(_match(rows, models, {name: name for name in slopes}, MODEL_KEY))
     learned = {name: F.coalesce(F.col(name), F.lit(fixed)) for name, fixed in slopes.items()}
-    p = F.col(forecast.PRESSURE)
+    p = numeric_or_zero(F.col(forecast.PRESSURE))
     position, cr1 = F.col("search_and_catalog_position"), F.col("cr1")
     return matched.groupBy(*MODEL_KEY).agg(
         F.count(F.lit(1)).alias("rows"),

@@ -51,7 +51,9 @@ def best_with_real_redemption(
     redeemed = with_real_redemption(latest, settlements, params)
     scenarios = forecast.add_forecasts(forecast.expand_scenarios(redeemed, grid), params)
     profits = forecast.add_profit(scenarios, params, redemption=F.col("redemption"))
-    best = forecast.pick_best(profits)
+    best = forecast.pick_best(profits, [
+        "offer_id", "advertising_pressure_today", forecast.PRESSURE, *forecast.FORECAST_COLUMNS, "expected_profit", "redemption",
+    ])
     return best.select(
         "customer_key", "stats_date", "sku", "offer_id",
         F.col("advertising_pressure_today").cast("double").alias("current_pressure"),

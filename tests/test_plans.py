@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adoptima.operators.joins import join_dimension
-from adoptima.plans import pipeline
+from adoptima.plans import backfill, pipeline
 from adoptima.sources.tables import load_sources
 
 
@@ -44,6 +44,18 @@ def test_history_features_share_one_window_operator(no_broadcast, sf0001):
     assert len(range_windows) == 1
 
 
+def _assert_scenarios_not_sorted(best):
+    """Between the tried candidates, which a join adds, and the pick there is no sort."""
+    above, found, _ = _plan(best).partition("Join")
+    assert found and "Sort [" not in above and "Generate" not in above
+
+
+def test_best_pressure_never_sorts_scenarios(no_broadcast, sf0001):
+    stages = pipeline.build_stages(load_sources(no_broadcast, sf0001))
+    _assert_scenarios_not_sorted(stages["best_pressure"])
+    _assert_scenarios_not_sorted(backfill.backfill_best(stages["history_features"]))
+
+
 def _subtree(lines, index):
     """The lines of the plan node at ``index`` and everything below it."""
     depth = len(lines[index]) - len(lines[index].lstrip(" :+-*"))
