@@ -20,8 +20,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adoptima.operators.grid import expand_column_grid
-from adoptima.operators.topn import top1
+from adoptima.operators.grid import expand_column_grid, expand_rows
+from adoptima.operators.joins import join_dimension
 from adoptima.params import DEFAULT_PARAMS, SENSITIVITY_SCENARIOS, ForecastParams
 from adoptima.plans import forecast
 
@@ -52,14 +52,15 @@ def refine_best(latest: DataFrame, params: ForecastParams = DEFAULT_PARAMS, step
     coarse = forecast.pick_best(
         forecast.add_profit(
             forecast.add_forecasts(forecast.expand_scenarios(latest, coarse_grid), params), params
-        )
+        ),
+        ["offer_id", "advertising_pressure_today", P, *forecast.INPUT_COLUMNS],
     )
     winner = F.col(P)
     fine = F.sequence(
         F.greatest(F.lit(lower), winner - (step - 1)),
         F.least(F.lit(upper), winner + (step - 1)),
     )
-    base = coarse.withColumn("__fine", fine).drop(P, *forecast.FORECAST_COLUMNS, "expected_profit")
+    base = coarse.withColumn("__fine", fine).drop(P)
     scenarios = expand_column_grid(base, F.col("__fine"), P).drop("__fine")
     profits = forecast.add_profit(forecast.add_forecasts(scenarios, params), params)
     return forecast.best_pressure(profits)
@@ -69,9 +70,9 @@ def sensitivity(latest: DataFrame, scenarios: Mapping[str, ForecastParams] = SEN
                 grid: Iterable[int] = range(101)) -> DataFrame:
     """Best pressure and profit per SKU under each named parameter set, in one pass.
 
-    Each latest row is expanded next to a literal array of the parameter sets
-    (a ``Generate``, no join), then over the candidates; the best pick is per
-    SKU and set, so the whole report reuses the rows' (seller, SKU) clustering.
+    Each latest row is expanded over the parameter sets, then over the
+    candidates. One aggregate per SKU keeps the best pick of every set, so the
+    whole report reuses the rows' (seller, SKU) clustering and order.
     """
     def value(v: float | None) -> Column:
         return F.lit(None).cast("double") if v is None else F.lit(float(v))
@@ -87,7 +88,7 @@ def sensitivity(latest: DataFrame, scenarios: Mapping[str, ForecastParams] = SEN
         for name, p in scenarios.items()
     ])
     base = next(iter(scenarios.values()))
-    rows = forecast.prepare_inputs(latest).withColumn("__set", F.explode(sets))
+    rows = expand_rows(forecast.prepare_inputs(latest), latest.sparkSession.range(1).select(F.explode(sets).alias("__set")))
     expanded = forecast.expand_scenarios(rows, list(grid))
     predicted = forecast.add_forecasts(
         expanded, base,
@@ -97,15 +98,16 @@ def sensitivity(latest: DataFrame, scenarios: Mapping[str, ForecastParams] = SEN
         predicted, base,
         redemption=F.coalesce(F.col("__set.redemption"), F.col(forecast.IN_REDEMPTION)),
         fixed_cost=F.coalesce(F.col("__set.fixed_cost"), F.col(forecast.IN_FIXED)),
-    ).withColumn("scenario", F.col("__set.scenario"))
-    best = top1(
-        profits,
-        ["customer_key", "sku", "stats_date", "scenario"],
-        [F.col("expected_profit").desc_nulls_last(), F.col(P).asc()],
     )
-    return best.select(
-        "customer_key", "sku", "stats_date", "scenario",
-        F.col(P).cast("int").alias("optimal_pressure"), "expected_profit",
+    choice = F.struct("expected_profit", (-F.col(P)).alias("below"))
+    picks = [
+        F.struct(F.lit(name).alias("scenario"), F.max(F.when(F.col("__set.scenario") == name, choice)).alias("best"))
+        for name in scenarios
+    ]
+    best = profits.groupBy("customer_key", "sku", "stats_date").agg(F.array(*picks).alias("picks"))
+    return best.select("customer_key", "sku", "stats_date", F.explode("picks").alias("pick")).select(
+        "customer_key", "sku", "stats_date", "pick.scenario",
+        (-F.col("pick.best.below")).cast("int").alias("optimal_pressure"), "pick.best.expected_profit",
     )
 
 
@@ -118,7 +120,10 @@ def profit_uplift(latest: DataFrame, params: ForecastParams = DEFAULT_PARAMS,
     second pass and no join).
     """
     scenarios = forecast.expand_scenarios(latest, list(grid))
-    best = forecast.pick_best(forecast.add_profit(forecast.add_forecasts(scenarios, params), params))
+    best = forecast.pick_best(
+        forecast.add_profit(forecast.add_forecasts(scenarios, params), params),
+        ["advertising_pressure_today", P, "expected_profit", *forecast.INPUT_COLUMNS],
+    )
     today = F.col("advertising_pressure_today").cast("double")
     with_current = best.withColumn("profit_at_current", forecast.profit_at(today, params))
     return with_current.select(
@@ -143,11 +148,16 @@ def best_price_and_pressure(
     impressions into orders, at most all of them. A product without an
     elasticity keeps its price. Equal profits go to the smallest change, then
     the lower price, then the lower pressure. One aggregate per SKU compares all
-    combinations, so a task keeps one row of them at a time.
+    combinations. They come in the order of the products, so a task keeps one row
+    of them at a time and never sorts them.
     """
     elasticity = F.col("price_elasticity_conversion_views_to_order")
-    allowed = F.when(elasticity.isNull(), F.array(F.lit(0))).otherwise(F.array(*[F.lit(c) for c in changes]))
-    tried = forecast.add_forecasts(forecast.expand_scenarios(latest, grid), params).withColumn("change", F.explode(allowed))
+    pairs = [(True, 0), *((False, change) for change in changes)]
+    allowed = latest.sparkSession.createDataFrame(pairs, "keeps_price boolean, change int")
+    forecasts = forecast.add_forecasts(forecast.expand_scenarios(latest, grid), params)
+    tried = join_dimension(
+        forecasts.withColumn("keeps_price", elasticity.isNull()), F.broadcast(allowed), ["keeps_price"], ["sku"], salts=2, how="inner"
+    )
     factor = F.lit(1.0) + F.col("change") / 100
     orders = F.least("expected_impressions", F.col("expected_orders") * F.coalesce(F.pow(factor, elasticity), F.lit(1.0)))
     revenue = F.col("orders") * F.col(forecast.IN_PRICE) * factor * F.col(forecast.IN_REDEMPTION)

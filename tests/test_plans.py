@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adoptima.operators.joins import join_dimension
-from adoptima.plans import backfill, pipeline
+from adoptima.plans import backfill, forecast, pipeline, variants
 from adoptima.sources.tables import load_sources
 
 
@@ -56,6 +56,11 @@ def test_best_pressure_never_sorts_scenarios(no_broadcast, sf0001):
     _assert_scenarios_not_sorted(backfill.backfill_best(stages["history_features"]))
 
 
+def test_price_choice_never_sorts_combinations(no_broadcast, sf0001):
+    latest = forecast.latest_rows(pipeline.build_stages(load_sources(no_broadcast, sf0001))["history_features"])
+    _assert_scenarios_not_sorted(variants.best_price_and_pressure(latest))
+
+
 def _subtree(lines, index):
     """The lines of the plan node at ``index`` and everything below it."""
     depth = len(lines[index]) - len(lines[index].lstrip(" :+-*"))
