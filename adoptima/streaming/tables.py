@@ -51,8 +51,10 @@ def fold_in(
     # At most the days of the calendar.
     days = [row[0] for row in fresh.select(date_column).distinct().collect()]
     if days:
-        current = read_kept(spark, path, schema, date_column, days)
-        merged = stage_table(pick(current.unionByName(fresh)), f"{staging}/merged")
+        merged = fresh
+        if path_exists(spark, path):
+            current = read_kept(spark, path, schema, date_column, days)
+            merged = stage_table(pick(current.unionByName(fresh)), f"{staging}/merged")
         replace_days(merged.hint("rebalance", date_column), path, date_column)
     delete_folder(spark, staging)
     return days

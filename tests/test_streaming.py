@@ -104,3 +104,17 @@ def test_refresh_changes_only_products_whose_rows_arrived(spark, workdir, sf0001
     added = (last["date_period"] + dt.timedelta(days=1), last["sku"])
     assert set(after) - set(before) == {added}
     assert {key: row for key, row in after.items() if key != added} == before
+
+
+def test_first_batch_is_picked_and_stored_once(spark, workdir, sf0001):
+    picks = []
+
+    def pick(rows):
+        picks.append(rows)
+        return extract.best_sales_rows(rows)
+
+    sales, root = read_table(spark, sf0001, "sales_funnel"), f"{workdir}/kept-{uuid.uuid4().hex[:8]}"
+    for expected in (1, 3):
+        fold_in(sales, f"{root}/kept", "date_period", pick, f"{root}/staging")
+        assert len(picks) == expected
+        _same(read_kept(spark, f"{root}/kept", sales.schema), extract.best_sales_rows(sales))
