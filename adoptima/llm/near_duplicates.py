@@ -54,11 +54,12 @@ def fingerprint(text: str | None) -> int:
     total = len(words) - SHINGLE_WORDS + 1
     for start in range(0, total, CHUNK):
         size = min(CHUNK, total - start)
-        hashes = np.fromiter(
-            map(xxhash.xxh64_intdigest, islice(shingles, size), repeat(HASH_SEED)), np.uint64, size
-        )
-        ones += np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64).sum(0, dtype=np.uint32)
-    return int(np.packbits(2 * ones > total, bitorder="little").view(np.int64)[0])
+        hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, islice(shingles, size), repeat(HASH_SEED))), np.uint8)
+        # Each hash is eight rows of eight 0-or-1 bytes, added eight at a time; 255 of them never carry over.
+        bits = np.unpackbits(hashes).view(np.uint64).reshape(-1, 8)
+        sums = np.add.reduceat(bits, np.arange(0, size, 255), axis=0)
+        ones += sums.view(np.uint8).reshape(-1, 64).sum(0, dtype=np.int64)
+    return int.from_bytes(np.packbits(2 * ones > total).tobytes(), "big", signed=True)
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:

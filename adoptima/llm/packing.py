@@ -51,7 +51,7 @@ def cut_text(text: str, capacity: int) -> list[tuple[int, int, int]]:
     A piece begins where its first word begins, the first piece at 0. A text
     without words is one piece of no words.
     """
-    n_words = len(text.split()) if text.isascii() and not _ODD_SPACE.search(text) else len(WORD.findall(text))
+    n_words = _count_words(text.encode())
     if n_words <= capacity:
         return [(0, len(text), n_words)]
     starts = [match.start() for i, match in enumerate(WORD.finditer(text)) if i % capacity == 0]
@@ -60,8 +60,14 @@ def cut_text(text: str, capacity: int) -> list[tuple[int, int, int]]:
     return list(zip(starts, [*starts[1:], len(text)], counts))
 
 
-#: str.split() also splits at these ASCII separators, which belong to words here.
-_ODD_SPACE = re.compile("[\x1c-\x1f]")
+def _count_words(content: bytes) -> int:
+    """Words of a text in UTF-8. Bytes are split at ASCII white space only, unlike ``str``."""
+    return len(content.split())
+
+
+def count_pieces(content: bytes, capacity: int) -> int:
+    """How many pieces :func:`cut_text` makes. Words and the spaces between them fill a text, so short ones aren't split."""
+    return 1 if len(content) < 2 * capacity else max(1, -(-_count_words(content) // capacity))
 
 
 def best_fit(lengths: list[int], sources: list[int], copies: list[int], capacity: int) -> list[tuple[int, int]]:
@@ -111,7 +117,7 @@ def _marks(docs: DataFrame, capacity: int) -> DataFrame:
             rows = []
             for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
                 text_hash, mark, content = _text_hash(text or ""), fingerprint(text), (text or "").encode()
-                pieces = max(1, -(-len(content.split()) // capacity))
+                pieces = count_pieces(content, capacity)
                 rows += [(_place(doc_id, piece, text_hash), text_hash, mark, len(content) // pieces) for piece in range(pieces)]
             columns = list(zip(*rows)) or [()] * len(names)
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from adoptima.llm.neighbours import chi_square_quantile, nearest_neighbours
 from adoptima.llm.near_duplicates import fingerprint
-from adoptima.llm.packing import best_fit, packed_sequences
+from adoptima.llm.packing import best_fit, count_pieces, cut_text, packed_sequences
 from adoptima.llm.preferences import conversation_turns, preference_examples
 from adoptima.llm.word_pieces import decode_documents, encode_documents
 from corpora import ODD_TEXTS, documents, prose
@@ -60,6 +61,13 @@ def test_a_long_text_is_dealt_into_several_lots(spark):
     assert len(rows) == 100 and len({row["sequence_id"] >> 24 for row in rows}) > 1
 
 
+@given(st.text("ab \t\n\x1c\x85\u00e9\u2003", max_size=40), st.integers(1, 6))
+def test_pieces_are_counted_without_cutting(text, capacity):
+    pieces = cut_text(text, capacity)
+    assert count_pieces(text.encode(), capacity) == len(pieces)
+    assert sum(n_words for _, _, n_words in pieces) == len(re.findall(r"[^\x20\x09-\x0D]+", text))
+
+
 def test_texts_without_spaces_are_packed_in_lots_of_few_bytes(spark):
     texts = [chr(0x4E00 + i) * 20_000 for i in range(40)] + [prose(1, 50), None]
     small = packed_sequences(documents(spark, texts), lot_bytes=200_000).collect()
