@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adoptima.operators.joins import join_dimension
-from adoptima.plans import backfill, forecast, pipeline, variants
+from adoptima.plans import backfill, features, forecast, pipeline, variants
 from adoptima.sources.tables import load_sources
 
 
@@ -61,6 +61,17 @@ def test_price_choice_never_sorts_combinations(no_broadcast, sf0001):
     _assert_scenarios_not_sorted(variants.best_price_and_pressure(latest))
 
 
+def test_tasks_grow_with_the_sales_rows(no_broadcast, sf0001, monkeypatch):
+    sources = load_sources(no_broadcast, sf0001)
+    expected = sorted(pipeline.build_stages(sources)["best_pressure"].collect())
+    rows = sources.sales_funnel.count()
+    monkeypatch.setattr(features, "ROWS_PER_TASK", rows // 9)
+    monkeypatch.setattr(features, "FEW_ROWS", rows)
+    best = pipeline.build_stages(sources.for_seller("SL4410327"))["best_pressure"]
+    assert best.rdd.getNumPartitions() == 9
+    assert sorted(pipeline.build_stages(sources)["best_pressure"].collect()) == expected
+
+
 def _subtree(lines, index):
     """The lines of the plan node at ``index`` and everything below it."""
     depth = len(lines[index]) - len(lines[index].lstrip(" :+-*"))
