@@ -51,6 +51,17 @@ def test_restart_reuses_saved_stages_and_equals_an_uninterrupted_run(spark, work
     assert all(checkpoint_complete(spark, f"{folder}/{n}") for n in pipeline.STAGE_NAMES)
 
 
+def test_saved_scenarios_leave_out_features_of_no_more_use(spark, workdir, sf0001):
+    folder = f"{workdir}/runs-{uuid.uuid4().hex[:8]}"
+    sources = load_sources(spark, sf0001).for_seller("SL4410327")
+    stages = pipeline.build_stages(sources, on_stage=runs.stage_saver(spark, folder))
+    plain = pipeline.build_stages(sources)
+    for name in ("pressure_scenarios", "expected_profit"):
+        saved = stages[name]
+        assert "cr1_m14" not in saved.columns and "model" not in saved.columns
+        assert _rows(pipeline.public_view(name, saved).na.fill(-1)) == _rows(pipeline.public_view(name, plain[name]).na.fill(-1))
+
+
 def test_rerun_leaves_the_table_as_one_run_and_other_sellers_untouched(spark, workdir, sf0001):
     table = _seeded(spark, workdir, sf0001)
     before = {(r["stats_date"], r["sku"]): r for r in spark.table(table).collect()}
