@@ -49,8 +49,10 @@ def new_weights(counts: np.ndarray | None = None) -> Weights:
     return weights
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def _to_sigmoid(x: np.ndarray) -> None:
+    np.exp(np.negative(x, out=x), out=x)
+    x += 1
+    np.reciprocal(x, out=x)
 
 
 def _log_share(outputs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -65,7 +67,7 @@ def _log_share(outputs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
 def _softmax_error(outputs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Slope of the loss at the outputs: the softmax less one at the chosen place."""
     shares = np.exp(outputs)
-    shares /= shares.sum(-1, keepdims=True)
+    shares /= (shares @ np.ones(shares.shape[1], np.float32))[:, None]
     shares[np.arange(len(chosen)), chosen] -= 1
     return shares
 
@@ -87,29 +89,46 @@ def _advance(w: Weights, inputs: np.ndarray, state: np.ndarray) -> _Window:
     seen = w["inputs"][inputs]
     keep = (inputs != END).astype(np.float32)[..., None]
     out = _Window(*(np.empty((steps, lanes, n), np.float32) for n in (HIDDEN, HIDDEN, 2 * HIDDEN, HIDDEN, HIDDEN)))
-    for t in range(steps):
-        before = state * keep[t]
-        mixed = before @ w["state"]
-        gates = _sigmoid(seen[t, :, : 2 * HIDDEN] + mixed[:, : 2 * HIDDEN])
-        inner = mixed[:, 2 * HIDDEN :]
-        new = np.tanh(seen[t, :, 2 * HIDDEN :] + gates[:, HIDDEN:] * inner)
-        state = new + gates[:, :HIDDEN] * (before - new)
-        out.states[t], out.before[t], out.gates[t], out.new[t], out.inner[t] = state, before, gates, new, inner
+    mixed = np.empty((lanes, 3 * HIDDEN), np.float32)
+    for t in range(steps):  # written in place: short steps would spend their time on making arrays
+        before, gates, new, inner = out.before[t], out.gates[t], out.new[t], out.inner[t]
+        np.multiply(state, keep[t], out=before)
+        np.matmul(before, w["state"], out=mixed)
+        np.add(seen[t, :, : 2 * HIDDEN], mixed[:, : 2 * HIDDEN], out=gates)
+        _to_sigmoid(gates)
+        inner[:] = mixed[:, 2 * HIDDEN :]
+        np.multiply(gates[:, HIDDEN:], inner, out=new)
+        new += seen[t, :, 2 * HIDDEN :]
+        np.tanh(new, out=new)
+        state = np.subtract(before, new, out=out.states[t])
+        state *= gates[:, :HIDDEN]
+        state += new
     return out
 
 
-def _by_class(targets: np.ndarray) -> list[tuple[int, np.ndarray]]:
-    """Rows of each class of targets."""
-    kinds = targets // PER_CLASS
+def _by_class(targets: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order that puts targets of one class together, and where each class then stands."""
+    kinds = (targets // PER_CLASS).astype(np.int16)  # short numbers sort faster
     order = np.argsort(kinds, kind="stable")
-    ends = np.searchsorted(kinds[order], np.arange(CLASSES + 1))
-    return [(c, order[ends[c] : ends[c + 1]]) for c in range(CLASSES) if ends[c] < ends[c + 1]]
+    ends = np.searchsorted(kinds[order], np.arange(CLASSES + 1, dtype=np.int16))
+    return order, [(c, slice(ends[c], ends[c + 1])) for c in range(CLASSES) if ends[c] < ends[c + 1]]
+
+
+def _word_outputs(w: Weights, states: np.ndarray, classes: list[tuple[int, slice]]) -> np.ndarray:
+    """What the softmax within the class of each row's target is taken of."""
+    outputs = np.empty((len(states), PER_CLASS), np.float32)
+    for c, rows in classes:
+        np.add(states[rows] @ w["words"][c], w["word_bias"][c], out=outputs[rows])
+    return outputs
 
 
 def _word_log_probabilities(w: Weights, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    found = _log_share(states @ w["classes"] + w["class_bias"], targets // PER_CLASS)
-    for c, rows in _by_class(targets):
-        found[rows] += _log_share(states[rows] @ w["words"][c] + w["word_bias"][c], targets[rows] % PER_CLASS)
+    order, classes = _by_class(targets)
+    states, targets = states[order], targets[order]
+    values = _log_share(states @ w["classes"] + w["class_bias"], targets // PER_CLASS)
+    values += _log_share(_word_outputs(w, states, classes), targets % PER_CLASS)
+    found = np.empty_like(values)
+    found[order] = values
     return found
 
 
@@ -152,36 +171,43 @@ def log_likelihoods(w: Weights, texts: list[np.ndarray], lanes: int = 512) -> np
 
 def _slopes(w: Weights, inputs: np.ndarray, targets: np.ndarray, window: _Window) -> Weights:
     """Gradient of the mean loss over a window, errors carried back to its first step."""
-    real = targets != NO_WORD
-    states, wanted = window.states[real], targets[real]
+    real = np.flatnonzero(targets != NO_WORD)
+    order, kinds = _by_class(targets.ravel()[real])
+    real = real[order]
+    states, wanted = window.states.reshape(-1, HIDDEN)[real], targets.ravel()[real]
     count = max(len(wanted), 1)
     slopes = {name: np.zeros_like(value) for name, value in w.items()}
     error = _softmax_error(states @ w["classes"] + w["class_bias"], wanted // PER_CLASS)
     slopes["classes"], slopes["class_bias"] = states.T @ error / count, error.sum(0) / count
     back = error @ w["classes"].T
-    for c, rows in _by_class(wanted):
-        error = _softmax_error(states[rows] @ w["words"][c] + w["word_bias"][c], wanted[rows] % PER_CLASS)
-        slopes["words"][c], slopes["word_bias"][c] = states[rows].T @ error / count, error.sum(0) / count
-        back[rows] += error @ w["words"][c].T
-    from_outputs = np.zeros_like(window.states)
-    from_outputs[real] = back / count
+    error = _softmax_error(_word_outputs(w, states, kinds), wanted % PER_CLASS)
+    error /= count
+    back /= count
+    for c, rows in kinds:
+        slopes["words"][c], slopes["word_bias"][c] = states[rows].T @ error[rows], error[rows].sum(0)
+        back[rows] += error[rows] @ w["words"][c].T
+    at_states = np.zeros_like(window.states)
+    at_states.reshape(-1, HIDDEN)[real] = back
     update, reset = window.gates[..., :HIDDEN], window.gates[..., HIDDEN:]
     to_new = (1 - update) * (1 - window.new**2)
     to_state = np.concatenate([
         (window.before - window.new) * update * (1 - update), to_new * window.inner * reset * (1 - reset), to_new * reset
     ], -1)
     keep = (inputs != END).astype(np.float32)[..., None]
-    back, later = w["state"].T, np.zeros_like(window.states[0])
-    at_states = from_outputs
+    back, later = np.ascontiguousarray(w["state"].T), np.zeros_like(window.states[0])
+    by_part = to_state.reshape(*inputs.shape, 3, HIDDEN)
     for t in range(len(inputs) - 1, -1, -1):
         at_states[t] += later
-        later = (at_states[t] * update[t] + (np.tile(at_states[t], 3) * to_state[t]) @ back) * keep[t]
-    to_state *= np.tile(at_states, 3)
+        by_part[t] *= at_states[t][:, None]
+        np.matmul(to_state[t], back, out=later)
+        later += at_states[t] * update[t]
+        later *= keep[t]
     slopes["state"] = window.before.reshape(-1, HIDDEN).T @ to_state.reshape(-1, 3 * HIDDEN)
     to_state[..., 2 * HIDDEN :] = at_states * to_new
-    order = np.argsort(inputs, axis=None, kind="stable")
-    words, firsts = np.unique(inputs.ravel()[order], return_index=True)
-    slopes["inputs"][words] = np.add.reduceat(to_state.reshape(-1, 3 * HIDDEN)[order], firsts, axis=0)
+    words = inputs.ravel().astype(np.int16)
+    order = np.argsort(words, kind="stable")
+    firsts = np.flatnonzero(np.diff(words[order], prepend=np.int16(NO_WORD)))
+    slopes["inputs"][words[order[firsts]]] = np.add.reduceat(to_state.reshape(-1, 3 * HIDDEN)[order], firsts, axis=0)
     return slopes
 
 
@@ -226,8 +252,10 @@ def train(w: Weights, texts: Iterable[np.ndarray], lanes: int = 32, rate: float
         step += 1
         for name, slope in _slopes(w, before, after, window).items():
             slope = np.clip(slope, -1, 1)
-            first[name] = 0.9 * first[name] + 0.1 * slope
-            second[name] = 0.99 * second[name] + 0.01 * slope**2
+            first[name] *= 0.9
+            first[name] += 0.1 * slope
+            second[name] *= 0.99
+            second[name] += 0.01 * slope**2
             size = np.sqrt(second[name] / (1 - 0.99**step)) + 1e-6
             w[name] = w[name] - rate * first[name] / (1 - 0.9**step) / size
     return w
